@@ -18,14 +18,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38,18)"
-
+from meridian.operators.tables import join_null_safe
 
-def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
+_EXACT = "decimal(38,18)"
 
 
 def quantile_seeds(points: DataFrame, keys: Sequence[str], x: str, k: int) -> DataFrame:
@@ -76,7 +71,11 @@ def kmeans_1d(
         members = assigned.groupBy(*keys, F.col("__cv")).agg(
             F.sum(F.col("__x").cast(_EXACT)).alias("__sum"), F.count(F.lit(1)).alias("__n")
         )
-        joined = cents.join(members, _on(cents, members, keys) & (cents["centroid"] == members["__cv"]), "left")
+        members = members.withColumnsRenamed({k: f"__m_{k}" for k in keys})
+        on = F.lit(True)
+        for k in keys:
+            on = on & cents[k].eqNullSafe(members[f"__m_{k}"])
+        joined = cents.join(members, on & (cents["centroid"] == members["__cv"]), "left")
         new_c = F.when(
             F.col("__n").isNotNull(), F.col("__sum").cast("double") / (F.col("__n") + F.lit(pseudo_count))
         )
@@ -108,9 +107,8 @@ def kmeans_1d(
     labels = final.select(*keys, "__cv").distinct().withColumn(
         "cluster", (F.dense_rank().over(Window.partitionBy(*keys).orderBy("__cv")) - 1).cast("int")
     )
-    out = final.join(labels, _on(final, labels, keys) & (final["__cv"] == labels["__cv"]), "inner")
-    result = out.select(*[final[c] for c in points.columns], labels["cluster"], final["__cv"].alias("centroid"))
-    return result
+    out = join_null_safe(final, labels, [*keys, "__cv"])
+    return out.select(*[F.col(c) for c in points.columns], "cluster", F.col("__cv").alias("centroid"))
 
 
 def _assign(pts: DataFrame, cents: DataFrame, keys: list[str]) -> DataFrame:
@@ -118,11 +116,11 @@ def _assign(pts: DataFrame, cents: DataFrame, keys: list[str]) -> DataFrame:
     arrays = cents.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col("idx"), F.col("centroid")))).alias("__cents")
     )
-    joined = pts.join(arrays, _on(pts, arrays, keys), "inner")
+    joined = join_null_safe(pts, arrays, keys)
     nearest = F.array_min(
         F.transform(
             F.col("__cents"),
             lambda c: F.struct(F.abs(F.col("__x") - c["centroid"]).alias("d"), c["idx"].alias("i"), c["centroid"].alias("v")),
         )
     )
-    return joined.select(*[pts[c] for c in pts.columns], nearest["v"].alias("__cv"))
+    return joined.select(*[F.col(c) for c in pts.columns], nearest["v"].alias("__cv"))

@@ -123,12 +123,27 @@ def minmax_by_group(df: DataFrame, keys: Sequence[str], value: str, out: str = "
     broadcasts it, so no group is ever gathered into a single task.
     """
     bounds = df.groupBy(*keys).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(bounds[k])
-        cond = c if cond is None else cond & c
-    joined = df.join(bounds, cond, "inner")
+    joined = join_null_safe(df, bounds, keys)
     norm = F.when(F.col("__hi") == F.col("__lo"), F.lit(0.0)).otherwise(
         (F.col(value) - F.col("__lo")) / (F.col("__hi") - F.col("__lo"))
     )
-    return joined.select(*[df[c] for c in df.columns], norm.alias(out))
+    return joined.select(*[F.col(c) for c in df.columns], norm.alias(out))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` with NULL matching NULL; the result carries the keys once.
+
+    The right side's keys are renamed before the join, so the two sides may share
+    lineage (a table joined with an aggregate of itself) without ambiguity.
+    """
+    keys = list(keys)
+    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    joined = left.join(renamed, cond, how)
+    if how in ("right", "right_outer", "full", "full_outer", "outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.coalesce(F.col(k), F.col(f"__r_{k}")))
+    return joined.drop(*[f"__r_{k}" for k in keys])

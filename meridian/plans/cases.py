@@ -20,7 +20,7 @@ from meridian.functions.continents import continent_of, register_continent_funct
 from meridian.operators import series
 from meridian.operators.clustering import kmeans_1d, quantile_seeds
 from meridian.operators.hulls import convex_hull_by_group
-from meridian.operators.tables import minmax_by_group, pivot_report
+from meridian.operators.tables import join_null_safe, minmax_by_group, pivot_report
 from meridian.session import work_path
 from meridian.sources.files import csv_sink, read_table
 from meridian.sources.panel import PANEL_ID_COLUMNS, day_columns, distinct_locations, unpivot_dates
@@ -348,14 +348,11 @@ def monthly_clusters_frame(panel: DataFrame, top: int = 50, k: int = 4, max_iter
     monthly = location_monthly(panel)
     slopes = series.trend_slope(monthly, LOC, "month", "increase", out="slope")
     info = locations(panel).select(*LOC, "lat", "lon")
-    ranked = _rank_slopes(slopes, top).withColumn("number", F.col("rank") - 1)
-    chosen = F.broadcast(ranked.join(info, ranked["province"].eqNullSafe(info["province"])
-                                     & (ranked["country"] == info["country"])).select(
-        ranked["province"], ranked["country"], info["lat"], info["lon"], ranked["slope"], ranked["number"]))
-    means = monthly.join(chosen, monthly["province"].eqNullSafe(chosen["province"])
-                         & (monthly["country"] == chosen["country"])).select(
-        chosen["province"], chosen["country"], chosen["lat"], chosen["lon"], chosen["slope"], chosen["number"],
-        monthly["month"], monthly["mean_daily"])
+    ranked = _rank_slopes(slopes, top).withColumn("number", F.col("rank") - 1).select(*LOC, "slope", "number")
+    # At most ``top`` rows: broadcast to the per-location monthly table.
+    chosen = F.broadcast(join_null_safe(ranked, info, LOC))
+    means = join_null_safe(monthly.select(*LOC, "month", "mean_daily"), chosen, LOC).select(
+        *LOC, "lat", "lon", "slope", "number", "month", "mean_daily")
     points = minmax_by_group(means, ["month"], "mean_daily", "normalized")
     picks = F.array(*[F.lit(p) for p in seed_positions])
     seeds = points.where(F.array_contains(picks, F.col("number"))).select(
