@@ -51,15 +51,22 @@ def unpivot_dates(
 ) -> DataFrame:
     """Treat every non-id column as a dated observation: ``(ids..., date, value)``.
 
-    NULL cells are kept as NULL rows. Dates are literals taken from the column names,
-    so nothing is parsed per row; the unpivot itself is a narrow ``Generate`` step.
+    NULL cells are kept as NULL rows. The day values are packed into one array and
+    exploded with their position, a narrow ``Generate`` step; the date is the first
+    day plus the position when the days are consecutive (the usual case), otherwise a
+    lookup into a literal array of the dates. Nothing is parsed per row, and the plan
+    stays small however many day columns there are.
     """
     days = day_columns(df, id_cols, fmt)
-    cells: list[Column] = [
-        F.struct(F.lit(day).alias(date_name), F.col(f"`{name}`").cast(value_type).alias(value_name))
-        for name, day in days
-    ]
-    return df.select(*[F.col(c) for c in id_cols], F.inline(F.array(*cells)))
+    values = F.array(*[F.col(f"`{name}`").cast(value_type) for name, _ in days])
+    exploded = df.select(*[F.col(c) for c in id_cols], F.posexplode(values).alias("__pos", value_name))
+    first = days[0][1]
+    consecutive = all((d - first).days == i for i, (_, d) in enumerate(days))
+    if consecutive:
+        date_col = F.date_add(F.lit(first), F.col("__pos"))
+    else:
+        date_col = F.element_at(F.array(*[F.lit(d) for _, d in days]), F.col("__pos") + 1)
+    return exploded.select(*[F.col(c) for c in id_cols], date_col.alias(date_name), F.col(value_name))
 
 
 def distinct_locations(panel: DataFrame, keys: list[str] | None = None) -> DataFrame:
