@@ -44,7 +44,8 @@ def parse_trips(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("par
         if dtype == "double":
             cols.append(_double(raw).alias(name))
         elif dtype == "timestamp":
-            cols.append(F.try_to_timestamp(raw, F.lit(TIME_FORMAT)).alias(name))
+            # The text carries no zone and means UTC: pin the zone instead of using the session's.
+            cols.append(F.try_to_timestamp(F.concat(raw, F.lit("Z")), F.lit(TIME_FORMAT + "X")).alias(name))
         else:
             cols.append(raw.alias(name))
     extra = [F.size("__parts").alias("__fields"), F.get(F.col("__parts"), 3).alias("__dropoff_text")] \
