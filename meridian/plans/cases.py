@@ -23,7 +23,7 @@ from meridian.operators.hulls import convex_hull_by_group
 from meridian.operators.tables import join_null_safe, minmax_by_group, pivot_report
 from meridian.session import work_path
 from meridian.sources.files import csv_sink, read_table
-from meridian.sources.panel import PANEL_ID_COLUMNS, day_columns, distinct_locations, unpivot_dates
+from meridian.sources.panel import PANEL_ID_COLUMNS, day_columns, distinct_locations, explode_days, pack_days
 
 LOC = ["province", "country"]
 WEEK_ORIGIN = dt.date(2020, 1, 22)
@@ -36,20 +36,28 @@ def load_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locations(panel: DataFrame) -> DataFrame:
-    """Distinct location rows with the key renamed to (province, country)."""
-    dedup = distinct_locations(panel, ["province_state", "country_region"])
+    """Distinct location rows (ids only) with the key renamed to (province, country)."""
+    ids = panel.select(*PANEL_ID_COLUMNS)
+    dedup = distinct_locations(ids, ["province_state", "country_region"])
     return dedup.withColumnsRenamed({"province_state": "province", "country_region": "country"})
 
 
 def long_panel(panel: DataFrame, with_continent: bool = False) -> DataFrame:
-    """One row per distinct location and day; NULL cells stay as NULL rows."""
-    locs = locations(panel)
+    """One row per distinct location and day; NULL cells stay as NULL rows.
+
+    The day columns are packed into one array before the repeated rows are
+    collapsed, so that shuffle moves one array per row and its aggregate keeps three
+    values, not hundreds of columns.
+    """
+    packed, dates = pack_days(panel, PANEL_ID_COLUMNS)
+    locs = distinct_locations(packed, ["province_state", "country_region"]).withColumnsRenamed(
+        {"province_state": "province", "country_region": "country"})
     ids = ["province", "country", "lat", "lon"]
     if with_continent:
-        # Labelled once per location, before the unpivot multiplies rows by the days.
+        # Labelled once per location, before the explode multiplies rows by the days.
         locs = locs.withColumn("continent", continent_of("lat", "lon"))
         ids = ids + ["continent"]
-    return unpivot_dates(locs, ids)
+    return explode_days(locs, ids, dates)
 
 
 def first_month(panel: DataFrame) -> dt.date:

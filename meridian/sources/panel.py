@@ -41,6 +41,35 @@ def _parse_day(name: str, fmt: str) -> dt.date:
     return dt.datetime.strptime(name, fmt).date()
 
 
+def pack_days(df: DataFrame, id_cols: list[str], fmt: str = PARQUET_DAY_FORMAT, value_type: str = "bigint",
+              packed: str = "__days") -> tuple[DataFrame, list[dt.date]]:
+    """Keep the id columns and pack every day column, in order, into one array column.
+
+    Later steps (deduplication, joins, shuffles) then handle one array instead of
+    hundreds of columns, which keeps both the plan and the generated code small.
+    Returns the packed frame and the dates of the array positions.
+    """
+    days = day_columns(df, id_cols, fmt)
+    values = F.array(*[F.col(f"`{name}`").cast(value_type) for name, _ in days])
+    return df.select(*[F.col(c) for c in id_cols], values.alias(packed)), [d for _, d in days]
+
+
+def explode_days(packed_df: DataFrame, id_cols: list[str], dates: list[dt.date], value_name: str = "cumulative",
+                 date_name: str = "date", packed: str = "__days") -> DataFrame:
+    """One row per id and array position, dated by the position; NULL values are kept.
+
+    The date is the first day plus the position when the days are consecutive (the
+    usual case), otherwise a lookup into a literal array of the dates.
+    """
+    exploded = packed_df.select(*[F.col(c) for c in id_cols], F.posexplode(F.col(packed)).alias("__pos", value_name))
+    first = dates[0]
+    if all((d - first).days == i for i, d in enumerate(dates)):
+        date_col = F.date_add(F.lit(first), F.col("__pos"))
+    else:
+        date_col = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("__pos") + 1)
+    return exploded.select(*[F.col(c) for c in id_cols], date_col.alias(date_name), F.col(value_name))
+
+
 def unpivot_dates(
     df: DataFrame,
     id_cols: list[str],
@@ -52,21 +81,11 @@ def unpivot_dates(
     """Treat every non-id column as a dated observation: ``(ids..., date, value)``.
 
     NULL cells are kept as NULL rows. The day values are packed into one array and
-    exploded with their position, a narrow ``Generate`` step; the date is the first
-    day plus the position when the days are consecutive (the usual case), otherwise a
-    lookup into a literal array of the dates. Nothing is parsed per row, and the plan
-    stays small however many day columns there are.
+    exploded with their position, a narrow ``Generate`` step; nothing is parsed per
+    row, and the plan stays small however many day columns there are.
     """
-    days = day_columns(df, id_cols, fmt)
-    values = F.array(*[F.col(f"`{name}`").cast(value_type) for name, _ in days])
-    exploded = df.select(*[F.col(c) for c in id_cols], F.posexplode(values).alias("__pos", value_name))
-    first = days[0][1]
-    consecutive = all((d - first).days == i for i, (_, d) in enumerate(days))
-    if consecutive:
-        date_col = F.date_add(F.lit(first), F.col("__pos"))
-    else:
-        date_col = F.element_at(F.array(*[F.lit(d) for _, d in days]), F.col("__pos") + 1)
-    return exploded.select(*[F.col(c) for c in id_cols], date_col.alias(date_name), F.col(value_name))
+    packed, dates = pack_days(df, id_cols, fmt, value_type)
+    return explode_days(packed, id_cols, dates, value_name, date_name)
 
 
 def distinct_locations(panel: DataFrame, keys: list[str] | None = None) -> DataFrame:
