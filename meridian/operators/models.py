@@ -116,9 +116,12 @@ def adf_test(values, max_lag: int | None = None) -> dict:
 
 def _hw_run(y: np.ndarray, m: int, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray):
     """Additive Holt-Winters recursions for a vector of parameter triples at once."""
-    level0 = y[:m].mean()
+    # Starting states sit just before the first observation: the first season's mean
+    # is moved back by the trend to t = -1, and the season is what is left of the
+    # first m values after level and trend.
     trend0 = (y[m:2 * m].mean() - y[:m].mean()) / m
-    season0 = y[:m] - level0
+    level0 = y[:m].mean() - trend0 * (m + 1) / 2.0
+    season0 = y[:m] - (level0 + trend0 * np.arange(1, m + 1))
     k = len(alpha)
     level = np.full(k, level0)
     trend = np.full(k, trend0)
