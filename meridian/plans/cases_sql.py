@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for case-panel jobs, over a view named ``case_panel``.
+"""SQL statements (DuckDB dialect) of the results of case-panel jobs, over a view named ``case_panel``.
 
 The wide panel is unpivoted with NULL cells kept; repeated location rows are exact
 copies, so ``DISTINCT`` collapses them.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the retail jobs, over views named like the tables.
+"""SQL statements (DuckDB dialect) of the results of the retail jobs, over views named like the tables.
 
 Each statement states the job's result directly, with the holiday fan-out
 written as the literal left join, so tests can compare the Spark jobs with it.

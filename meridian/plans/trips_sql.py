@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trip jobs, over a view named ``trip_feed``."""
+"""SQL statements (DuckDB dialect) of the results of the trip jobs, over a view named ``trip_feed``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Case-panel jobs against reference SQL, and properties of the derived series."""
+"""Case-panel jobs against SQL statements of their results, and properties of the derived series."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, sql):
+def test_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
 

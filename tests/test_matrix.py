@@ -1,4 +1,4 @@
-"""Matrix products: reference SQL, NumPy, and agreement between the two strategies."""
+"""Matrix products: SQL statement, NumPy, and agreement between the two strategies."""
 
 from __future__ import annotations
 

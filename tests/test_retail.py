@@ -1,4 +1,4 @@
-"""Retail jobs against their reference SQL, on the small and the odd tables."""
+"""Retail jobs against SQL statements of their results, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -40,6 +40,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, sql):
+def test_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
