@@ -22,7 +22,7 @@ from meridian.operators.clustering import kmeans_1d, quantile_seeds
 from meridian.operators.hulls import convex_hull_by_group
 from meridian.operators.tables import join_null_safe, minmax_by_group, pivot_report
 from meridian.session import work_path
-from meridian.sources.files import csv_sink, read_table
+from meridian.sources.files import csv_sink, read_table, write_table
 from meridian.sources.panel import PANEL_ID_COLUMNS, day_columns, distinct_locations, explode_days, pack_days
 
 LOC = ["province", "country"]
@@ -260,7 +260,10 @@ def monthly_mean_by_country(panel: DataFrame, countries: Sequence[str] | None =
 
 def country_monthly_mean(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
     """Mean daily new cases per country and month, also written as a month x country CSV report."""
-    result = monthly_mean_by_country(load_panel(spark, folder))
+    # The result is written once and read back, so the report and the caller reuse
+    # it instead of recomputing the panel pipeline for each.
+    table = write_table(monthly_mean_by_country(load_panel(spark, folder)), work_path(spark, "country_monthly_mean"))
+    result = spark.read.parquet(table)
     write_month_report(result, report_path or work_path(spark, "country_monthly_mean_report"))
     return result
 
