@@ -6,9 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meridian.llm.decontamination import contaminated
 from meridian.llm.exact_dedup import exact_duplicates
+from meridian.llm.licenses import licensed
+from meridian.llm.line_dedup import repeated_lines
+from meridian.llm.line_quality import document_quality
 from meridian.llm.near_dedup import near_duplicates
 from meridian.llm.packing import pack_texts
+from meridian.llm.secrets import secrets
 from meridian.llm.storage import documents
 from meridian.llm.token_files import token_file_round_trip
 
@@ -36,3 +41,28 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share at least 80 % of their runs of four words, and the one to keep of each group."""
     return near_duplicates(documents(spark, folder), words=4)
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the table of labels."""
+    return document_quality(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents declare, and where."""
+    return licensed(documents(spark, folder))
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark."""
+    return contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in documents; a source is an owner and a document a repository of its own."""
+    return secrets(documents(spark, folder))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that repeat an earlier one exactly or nearly."""
+    return repeated_lines(documents(spark, folder))
