@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meridian.llm.arrow_text import LOWER, span_hashes, text_pieces, word_spans
 
@@ -181,7 +182,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS
 def score_quality(docs: DataFrame, field: LineField, column: str = "score") -> DataFrame:
     """``docs`` with the probability that each text is good; a null text is scored as an empty one."""
     names = docs.columns
-    schema = docs.schema.add(column, "double")
+    schema = StructType([*docs.schema.fields, StructField(column, DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,8 +202,5 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     other and is never held out; repeated rows are scored each; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-
-    def ids_only(scored: DataFrame) -> DataFrame:
-        return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
-
-    return ids_only(score_quality(texts, fit_quality(docs, labels)))
+    scored = score_quality(texts, fit_quality(docs, labels))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
