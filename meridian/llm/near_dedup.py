@@ -8,9 +8,9 @@ retained whole this is certain, for larger ones it fails once in thirty million
 
 In each list all members are first compared with one hub, the member that shares most
 lists, which ties a large family of copies together without all its pairs. Members that
-this leaves in different components are then compared with one another, unless their
-similarities to the hub already exclude a link. The similarity is first estimated from
-the union of the two sketches and then confirmed on the full sets.
+this leaves apart are then compared with those whose differences from the hub they share.
+The similarity to a hub is first estimated from the union of the two sketches; every link
+is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -95,6 +95,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _apart(with_hub: DataFrame, sets: DataFrame, tied: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents with a common hub that may be linked though the hub doesn't tie them.
+
+    All members of a hub put their shingles in one order: those that the hub lacks first. Two
+    similar sets share a value early in any such order. A document that is not like the hub
+    begins with shingles of its own, so that it meets only those that have these as well, and
+    where two meet tells how much they can share at most.
+    """
+    tied = tied.withColumnRenamed("node", "doc_id")
+    hubs = with_hub.select(F.col("b").alias("hub")).distinct()
+    members = with_hub.select(F.col("a").alias("doc_id"), F.col("b").alias("hub")).unionAll(hubs.select(F.col("hub").alias("doc_id"), "hub"))
+    members = members.join(tied, "doc_id", "left").join(tied.select(F.col("doc_id").alias("hub"), F.col("component").alias("centre")), "hub", "left")
+    members = members.select("doc_id", "hub", F.coalesce("component", "doc_id").alias("component"), F.coalesce("centre", "hub").alias("centre"))
+    open_hubs = members.where("component != centre").select("hub").distinct()
+    both = (
+        members.join(open_hubs, "hub", "left_semi")
+        .join(sets.select("doc_id", F.col("shingles").alias("own")), "doc_id")
+        .join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("central")), "hub")
+    )
+    ordered = F.concat(F.array_except("own", "central"), F.array_intersect("own", "central"))
+    size = F.size("own")
+    early = F.slice(ordered, F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    # A small bitmap of what a document lacks of the hub: two documents lack at least as much together as both bitmaps have bits.
+    lacks = [F.expr(f"aggregate(array_except(central, own), 0L, (m, h) -> m | if(h & 3 = {k}, shiftleft(1L, cast(shiftright(h, 2) & 63 as int)), 0L))").alias(f"lacks{k}") for k in range(4)]
+    extra = F.size(F.array_except("own", "central")).alias("extra")
+    far = (F.col("component") != F.col("centre")).alias("far")
+    # Computed before the shingles are laid out in rows, so once for each document and hub.
+    both = both.select("doc_id", "hub", "component", far, size.alias("size"), F.size("central").alias("hub_size"), extra, *lacks, early.alias("early"))
+    places = written(both.select("*", F.posexplode("early").alias("before", "value")).drop("early"), "places")
+    x, y = places.where("far").alias("x"), places.alias("y")
+    after = F.least(F.col("x.size") - F.col("x.before"), F.col("y.size") - F.col("y.before"))
+    lacking = sum((F.bit_count(F.col(f"x.lacks{k}").bitwiseOR(F.col(f"y.lacks{k}"))) for k in range(4)), F.lit(0))
+    most = F.least(after, F.col("x.hub_size") - lacking + F.least("x.extra", "y.extra"))
+    met = (
+        (F.col("x.hub") == F.col("y.hub"))
+        & (F.col("x.value") == F.col("y.value"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (~F.col("y.far") | (F.col("x.doc_id") < F.col("y.doc_id")))
+        & ((100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size")))
+    )
+    return x.join(y, met).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of at least ``percent`` / 100 (80 or more).
 
@@ -135,36 +178,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     right = sketched.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y"))
     with_hub = written(with_hub.join(left, "a").join(right, "b").select("a", "b", _estimate("x", "y").alias("near")), "pairs")
     links = written(_confirmed(with_hub.where(F.col("near") >= least), sets, percent), "links")
-    tied = connected_components(links)
-
-    # Members of a list that are still apart. Distances obey the triangle inequality, so
-    # their similarities to the hub can differ by a link's distance (and both estimates' slack) only.
-    apart = (
-        members.where("doc_id != hub")
-        .join(with_hub.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), "near"), ["doc_id", "hub"])
-        .join(tied.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
-    several = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = written(apart.join(several.select("key"), "key", "left_semi").join(sketched, "doc_id"), "lists")
-    x, y = apart.alias("x"), apart.alias("y")
-    bound = 1 - percent / 100 + SLACK
-    pairs = (
-        x.join(
-            y,
-            (F.col("x.key") == F.col("y.key"))
-            & (F.col("x.doc_id") < F.col("y.doc_id"))
-            & (F.col("x.component") != F.col("y.component"))
-            & (F.abs(F.col("x.near") - F.col("y.near")) <= bound)
-            & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-            & (_estimate("x.sketch", "y.sketch") >= least)
-            # A pair counts in the first list that it shares.
-            & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")),
-        )
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .distinct()
-    )
-    links = links.unionAll(_confirmed(pairs, sets, percent))
+    links = links.unionAll(_confirmed(_apart(with_hub, sets, connected_components(links), percent), sets, percent))
     components = connected_components(links)
 
     found = (
