@@ -15,6 +15,7 @@ from meridian.llm.near_dedup import near_duplicates
 from meridian.llm.packing import pack_texts
 from meridian.llm.secrets import secrets
 from meridian.llm.storage import documents
+from meridian.llm.suffix_dedup import repeated_passages
 from meridian.llm.token_files import token_file_round_trip
 
 
@@ -66,3 +67,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that repeat an earlier one exactly or nearly."""
     return repeated_lines(documents(spark, folder))
+
+
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of documents without passages that earlier ones have."""
+    return repeated_passages(documents(spark, folder))
