@@ -32,15 +32,18 @@ def _band_keys(line: str) -> Column:
         h -> if(size(h) = 0, cast(array() as array<bigint>), array({keys})))[0]""")
 
 
-def _runs(line: str) -> Column:
-    """The distinct runs of five characters of a line; a shorter line is one run."""
-    return F.expr(f"array_distinct(transform(sequence(1, greatest(length({line}) - {RUN - 1}, 1)), i -> substring({line}, i, {RUN})))")
+def _similarity(a: str, b: str) -> Column:
+    """The Jaccard similarity of two lines' runs of five characters; a shorter line is one run."""
+    runs = [f"if(length({x}) < {RUN}, array({x}), array_distinct(regexp_extract_all({x}, '(?s)(?=(.{{{RUN}}}))', 1)))" for x in (a, b)]
+    # The transforms give the runs and their overlap names, so that each is worked out once.
+    return F.expr(f"""transform(transform(array(struct({runs[0]} as x, {runs[1]} as y)), r -> struct(size(array_intersect(r.x, r.y)) as shared, size(r.x) + size(r.y) as both)),
+        r -> r.shared / (r.both - r.shared))[0]""")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """All lines but blank ones, in lower case and without white space around them."""
     each = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return each.withColumn("line", F.lower(F.trim(F.regexp_replace("line", r"[\r\t]", " ")))).where("line != ''").withColumn("node", F.xxhash64("line"))
+    return each.withColumn("line", F.lower(F.expr(r"trim(BOTH ' \r\t' FROM line)"))).where("line != ''").withColumn("node", F.xxhash64("line"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -62,8 +65,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     texts = written(lines.select("node", "line").join(wanted, "node").groupBy("node").agg(F.min("line").alias("line")), "lines")
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
     both = both.where(F.least(F.length("x"), F.length("y")) >= similarity * F.greatest(F.length("x"), F.length("y")) - RUN)
-    both = both.select("a", "b", _runs("x").alias("x"), _runs("y").alias("y")).withColumn("shared", F.size(F.array_intersect("x", "y")))
-    tied = connected_components(both.where(F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b"))
+    tied = connected_components(both.where(_similarity("x", "y") >= similarity).select("a", "b"))
 
     grouped = signed.select("doc_id", "line_no", "node").join(tied, "node", "left").select("doc_id", "line_no", F.coalesce("component", "node").alias("group"))
     place = F.struct("doc_id", "line_no")
