@@ -47,7 +47,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power(base: int, name: str, n: int) -> np.ndarray:
     """base ** 0 ... base ** (n - 1), modulo 2 ** 64."""
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)

@@ -1,6 +1,6 @@
 """Lines that repeat across documents, exactly or nearly.
 
-A line's signature comes from the twelve characters that begin at each of its words:
+A line's signature comes from the nine characters that begin at each of its words:
 minimum hashes of these shingles, two to a band. Lines that agree in a band are compared
 by the exact Jaccard similarity of their runs of five characters, and of each component of
 similar lines the first stays. All of it is DataFrame expressions.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meridian.llm.components import connected_components
 from meridian.llm.storage import written
 
-BANDS = 5
+BANDS = 8
 SIMILARITY = 0.8
 RUN = 5
 # Constants by which one hash gives the order of each minimum.
@@ -28,7 +28,7 @@ def _band_keys(line: str) -> Column:
     """One hash for each band, of the smallest shingle hashes in two orders."""
     minima = [f"array_min(transform(h, x -> x ^ {c}L))" for c in _ORDERS]
     keys = ", ".join(f"xxhash64({k}, {minima[2 * k]}, {minima[2 * k + 1]})" for k in range(BANDS))
-    return F.expr(f"""transform(array(transform(regexp_extract_all({line}, '(?<![^ ])(?=([^ ].{{5,11}}))', 1), s -> xxhash64(s))),
+    return F.expr(f"""transform(array(transform(regexp_extract_all({line}, '(?<![^ ])(?=([^ ].{{5,8}}))', 1), s -> xxhash64(s))),
         h -> if(size(h) = 0, cast(array() as array<bigint>), array({keys})))[0]""")
 
 
