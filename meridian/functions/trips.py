@@ -23,10 +23,14 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
+def finite(v: Column) -> Column:
+    """``v`` where it is a finite number, else NULL."""
+    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+
+
 def _double(text: Column) -> Column:
     """Decimal text to double; unparsable text, NaN and infinities give NULL."""
-    v = text.try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return finite(text.try_cast("double"))
 
 
 def parse_trips(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("partition", "offset"),

@@ -1,32 +1,16 @@
-"""Join helpers: broadcasting only sides whose size has been checked."""
+"""Joins of a fact table to its dimensions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Default bound on the rows of a side that is sent whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def lookup_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a fact table to a dimension on equal ``keys``.
 
-def fits_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1 of them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    A side over the bound is returned unmarked, so the planner falls back to a
-    shuffled join (and adaptive execution may still broadcast it if its measured
-    size turns out small).
+    No hint is given: adaptive execution broadcasts the dimension if its measured bytes allow
+    it and shuffles otherwise.
     """
-    return F.broadcast(df) if fits_rows(df, max_rows) else df
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact table to a dimension on equal ``keys``, broadcasting a checked-small dimension."""
-    return fact.join(broadcast_if_small(dim, max_rows), list(keys), how)
+    return fact.join(dim, list(keys), how)

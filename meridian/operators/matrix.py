@@ -21,21 +21,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators.joins import fits_rows
-
 OUT_SCHEMA = "i bigint, j bigint, v double"
 
 
-def matmul_broadcast(a: DataFrame, b: DataFrame, max_b_entries: int = 4_000_000) -> DataFrame:
-    """C = A x B with B broadcast; nonzero results only.
+def matmul_broadcast(a: DataFrame, b: DataFrame) -> DataFrame:
+    """C = A x B by one join on the inner index; nonzero results only.
 
-    B's entry count is checked first; over the bound the blocked product is used.
+    B is sent whole to every executor if its measured size allows it. For a B
+    that is too large for that, ``matmul_blocked`` shuffles less.
     """
-    if not fits_rows(b, max_b_entries):
-        return matmul_blocked(a, b)
     a_ = a.where(F.col("v") != 0).select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("av"))
     b_ = b.where(F.col("v") != 0).select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("bv"))
-    prod = a_.join(F.broadcast(b_), "k").groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
+    prod = a_.join(b_, "k").groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
     return prod.where(F.col("v") != 0).select("i", "j", "v")
 
 

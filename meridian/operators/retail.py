@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.calendar import calendar_features
 from meridian.operators import series
-from meridian.operators.joins import broadcast_if_small, lookup_join
+from meridian.operators.joins import lookup_join
 
 WEIGHT = "weight"
 
@@ -89,8 +89,7 @@ def holiday_weights(holidays: DataFrame) -> DataFrame:
 
 def weighted_sales(sales: DataFrame, holidays: DataFrame) -> DataFrame:
     """Sales rows with ``weight`` = rows each would become when left-joined to the holidays."""
-    w = broadcast_if_small(holiday_weights(holidays))
-    return sales.join(w, ["date"], "left").withColumn(WEIGHT, F.coalesce(F.col(WEIGHT), F.lit(1)).cast("bigint"))
+    return lookup_join(sales, holiday_weights(holidays), ["date"]).withColumn(WEIGHT, F.coalesce(F.col(WEIGHT), F.lit(1)).cast("bigint"))
 
 
 def weighted_mean(value: str = "sales") -> Column:

@@ -374,13 +374,14 @@ def monthly_clusters_frame(panel: DataFrame, top: int = 50, k: int = 4, max_iter
 
 
 def monthly_clusters(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
-    """Top-50 monthly clustering, written as a headed CSV file of labelled locations."""
+    """Top-50 monthly clustering; a headed CSV file of the labelled locations is written beside it."""
     clustered = monthly_clusters_frame(load_panel(spark, folder)).select(
         *LOC, "lat", "lon", "slope", "month", "cluster"
     )
     path = report_path or work_path(spark, "monthly_clusters_report")
-    csv_sink(clustered.orderBy("month", "country", "province").coalesce(1), path)
-    return spark.read.option("header", "true").schema(clustered.schema).csv(path)
+    table = spark.read.schema(clustered.schema).parquet(write_table(clustered, work_path(spark, "monthly_clusters")))
+    csv_sink(table.orderBy("month", "country", "province").coalesce(1), path)
+    return table
 
 
 def cluster_hulls(spark: SparkSession, folder: str, month: dt.date | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from meridian.functions.grid import CITY_GRID, CITY_GRID_FINE, Grid, grid_cell, grid_cell_xy, route_key
-from meridian.functions.trips import (TIME_FORMAT, TRIP_COLUMNS, TRIP_FIELDS, parse_trips, valid_trip,
+from meridian.functions.trips import (
+    finite,TIME_FORMAT, TRIP_COLUMNS, TRIP_FIELDS, parse_trips, valid_trip,
                                       valid_typed_trip)
 from meridian.operators.heavy_hitters import heavy_hitters
 from meridian.session import work_path
@@ -26,9 +27,13 @@ TOPIC = "trips"
 
 # ---------------------------------------------------------------- shared chain
 
+def _parsed(records: DataFrame) -> DataFrame:
+    return parse_trips(broker.decode(records), keep=("partition", "offset", "line"), with_field_count=True)
+
+
 def parsed(records: DataFrame) -> DataFrame:
     """Typed trip fields of every record, with the field count and raw drop-off text."""
-    return parse_trips(broker.decode(records), keep=("partition", "offset"), with_field_count=True)
+    return _parsed(records).drop("line")
 
 
 def valid_trips(records: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
@@ -84,12 +89,10 @@ def trip_valid_filter(spark: SparkSession, folder: str, quarantine: str | None =
     Validity is computed once per record; the rejects are written first and the
     valid rows are returned from the same parsed relation.
     """
-    p = parsed(_feed(spark, folder)).withColumn("__valid", valid_trip())
-    rejects = p.where(~F.col("__valid")).select("partition", "offset")
-    feed = _feed(spark, folder).select("partition", "offset", F.col("value").cast("string").alias("line"))
-    rejects.join(feed, ["partition", "offset"]).write.mode("overwrite").parquet(
-        quarantine or work_path(spark, "trip_quarantine"))
-    return p.where(F.col("__valid")).drop("__valid", "__fields", "__dropoff_text")
+    p = _parsed(_feed(spark, folder)).withColumn("__valid", valid_trip())
+    rejects = p.where(~F.col("__valid")).select("partition", "offset", "line")
+    rejects.write.mode("overwrite").parquet(quarantine or work_path(spark, "trip_quarantine"))
+    return p.where(F.col("__valid")).drop("line", "__valid", "__fields", "__dropoff_text")
 
 
 def trip_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,8 +181,9 @@ def frequent_routes_per_window(spark: SparkSession, folder: str) -> DataFrame:
 def land_feed(records: DataFrame, path: str, segments: int) -> str:
     """Write broker records as ``segments`` Parquet files in offset order (like log segments).
 
-    Range partitioning on the offset gives each file a contiguous offset range, so
-    streaming the files one per trigger replays the records in arrival order.
+    Range partitioning on the offset gives each file a contiguous offset range, and the
+    files' names follow the ranges. A file stream reads by modification time, which
+    parallel writing leaves to chance: to replay in order, release the files one by one.
     """
     records.repartitionByRange(segments, "offset").sortWithinPartitions("offset").write.mode(
         "overwrite").parquet(path)
@@ -194,12 +198,24 @@ def route_window_counts_append(spark: SparkSession, folder: str, segments: int =
     so state stays bounded however long the stream runs. Windows still open when the
     input ends are not emitted.
     """
-    landed = land_feed(_feed(spark, folder), work_path(spark, "trip_segments"), segments)
-    counts = routes.watermarked_counts(routed(_stream(spark, landed, max_files=1)))
-    out = work_path(spark, "route_window_counts_append")
-    q = (counts.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", out + "_checkpoint").trigger(processingTime="0 seconds").start(out))
-    routes.run_until_drained(q)
+    return append_counts(spark, _feed(spark, folder), segments)
+
+
+def append_counts(spark: SparkSession, records: DataFrame, segments: int) -> DataFrame:
+    """Append-mode counts of ``records``, streamed as ``segments`` files in offset order."""
+    staged = land_feed(records, work_path(spark, "trip_segments"), segments)
+    inbox, out, query = work_path(spark, "trip_inbox"), work_path(spark, "route_window_counts_append"), None
+    try:
+        for file in sorted(_list_parquet(spark, staged)):
+            spark.read.schema(broker.FEED_SCHEMA).parquet(file).coalesce(1).write.mode("append").parquet(inbox)
+            if query is None:
+                counts = routes.watermarked_counts(routed(_stream(spark, inbox, max_files=1)))
+                query = (counts.writeStream.format("parquet").outputMode("append")
+                         .option("checkpointLocation", out + "_checkpoint").trigger(processingTime="0 seconds").start(out))
+            query.processAllAvailable()
+    finally:
+        if query is not None:
+            query.stop()
     return spark.read.parquet(out)
 
 
@@ -247,7 +263,8 @@ def land_lines_as_csv(records: DataFrame, path: str, files: int) -> str:
     parts = F.split(F.col("value").cast("string"), ",", -1)
     cols = [F.get(parts, i).alias(name) for i, name in enumerate(TRIP_COLUMNS)]
     (records.repartitionByRange(files, "offset").sortWithinPartitions("offset").select(*cols)
-     .write.mode("overwrite").option("header", "true").option("quote", "\u0000").csv(path))
+     .write.mode("overwrite").option("header", "true").option("quote", "\u0000")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 
@@ -255,7 +272,7 @@ def csv_file_stream(spark: SparkSession, path: str, schema: StructType = CSV_TRI
                     max_files: int = 1) -> DataFrame:
     """Headed CSV trip files as a stream with a declared schema, ``max_files`` per trigger."""
     return (spark.readStream.schema(schema).option("header", "true").option("quote", "\u0000")
-            .option("timestampFormat", TIME_FORMAT).option("mode", "PERMISSIVE")
+            .option("timestampFormat", TIME_FORMAT).option("timeZone", "UTC").option("mode", "PERMISSIVE")
             .option("maxFilesPerTrigger", str(max_files)).csv(path))
 
 
@@ -263,9 +280,8 @@ def route_window_counts_from_files(spark: SparkSession, folder: str, files: int
     """Route window counts streamed from trip lines landed as CSV files, one file per trigger."""
     landed = land_lines_as_csv(_feed(spark, folder), work_path(spark, "trip_csv"), files)
     typed = csv_file_stream(spark, landed)
-    nan_free = typed.select(*[
-        F.when(~F.isnan(F.col(n)), F.col(n)).alias(n) if t == "double" else F.col(n) for n, t in TRIP_FIELDS])
-    trips = with_routes(nan_free.where(valid_typed_trip())).select("dropoff_datetime", "route")
+    numbers = typed.select(*[finite(F.col(n)).alias(n) if t == "double" else F.col(n) for n, t in TRIP_FIELDS])
+    trips = with_routes(numbers.where(valid_typed_trip())).select("dropoff_datetime", "route")
     counts = routes.sliding_counts(trips)
     out = work_path(spark, "route_window_counts_from_files")
     q = routes.snapshot_sink(counts, routes.overwrite_table(out), out + "_checkpoint", mode="complete",

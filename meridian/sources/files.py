@@ -26,8 +26,9 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write ``df`` as CSV files with a header row; returns ``path``."""
-    df.write.mode(mode).option("header", "true").csv(path)
+    """Write ``df`` as CSV files with a header row and texts as they are; returns ``path``."""
+    exact = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode(mode).options(header="true", **exact).csv(path)
     return path
 
 

@@ -47,6 +47,42 @@ def test_append_mode_counts_never_exceed_complete_counts(spark, small):
         assert r["count"] <= full[(r.window_start, r.route)]
 
 
+GOOD = ("AA,BB,2013-01-07 00:00:00,2013-01-07 {},600,2.0,-73.98,40.75,-73.97,40.76,CSH,"
+        "10.0,0.5,0.5,0.0,0.0,11.0")
+
+
+def feed_of(spark, lines):
+    """Made-up broker records for a test, one per line in arrival order."""
+    rows = [(i, 0, "trips", None, 0, None, bytearray(line, "utf-8")) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "offset long, partition int, topic string, timestamp timestamp, "
+                                     "timestampType int, key binary, value binary")
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in trips.broker.FEED_SCHEMA])
+
+
+def test_append_mode_drops_the_late_trip_only(spark):
+    """One trip per segment. At 04:00 the watermark passes 03:30, so the trip of 01:00 is late, the one of 03:50 is not."""
+    times = ["03:00:00", "04:00:00", "04:05:00", "01:00:00", "03:50:00", "08:00:00", "08:05:00"]
+    rows = trips.append_counts(spark, feed_of(spark, [GOOD.format(t) for t in times]), len(times)).collect()
+    counts = {r.window_start.strftime("%H:%M"): r["count"] for r in rows}
+    assert counts == {"02:40": 1, "02:50": 1, "03:00": 1, "03:30": 1, "03:40": 3, "03:50": 3, "04:00": 2}
+
+
+def test_csv_stream_judges_values_like_the_direct_path(spark, tmp_path):
+    """Made-up lines with infinite numbers and a padded time, in a session that isn't in UTC."""
+    good = GOOD.format("00:10:00")
+    lines = [good, good.replace("600", "Infinity"), good.replace("600", "1e999"), good.replace(",2013-01-07 00:10", ", 2013-01-07 00:10")]
+    folder = str(tmp_path)
+    feed_of(spark, lines).write.parquet(f"{folder}/trip_feed.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        key = [F.col("window_start").cast("long"), "route", "count"]
+        streamed = sorted(map(tuple, trips.route_window_counts_from_files(spark, folder, files=2).select(*key).collect()))
+        assert len(streamed) == 3 and streamed == sorted(map(tuple, trips.route_window_counts(spark, folder).select(*key).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_parse_handles_malformed_lines(spark):
     # Made-up trip lines for the test: one good, one cut short, one with NaN and n/a, one empty.
     good = ("AA,BB,2013-01-07 00:00:00,2013-01-07 00:10:00,600,2.0,-73.98,40.75,-73.97,40.76,CSH,"
