@@ -117,8 +117,12 @@ def _apart(with_hub: DataFrame, sets: DataFrame, tied: DataFrame, percent: int)
     ordered = F.concat(F.array_except("own", "central"), F.array_intersect("own", "central"))
     size = F.size("own")
     early = F.slice(ordered, F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    # A small bitmap of what a document lacks of the hub: two documents lack at least as much together as both bitmaps have bits.
-    lacks = [F.expr(f"aggregate(array_except(central, own), 0L, (m, h) -> m | if(h & 3 = {k}, shiftleft(1L, cast(shiftright(h, 2) & 63 as int)), 0L))").alias(f"lacks{k}") for k in range(4)]
+    # Small bitmaps of what a document lacks of the hub and has beside it: what two documents lack
+    # or have together is at least as much as their bitmaps have bits, which bounds what they share.
+    def bitmap(name: str, values: str) -> list:
+        return [F.expr(f"aggregate({values}, 0L, (m, h) -> m | if(h & 3 = {k}, shiftleft(1L, cast(shiftright(h, 2) & 63 as int)), 0L))").alias(f"{name}{k}") for k in range(4)]
+
+    lacks = bitmap("lacks", "array_except(central, own)") + bitmap("has", "array_except(own, central)")
     extra = F.size(F.array_except("own", "central")).alias("extra")
     far = (F.col("component") != F.col("centre")).alias("far")
     # Computed before the shingles are laid out in rows, so once for each document and hub.
@@ -126,8 +130,12 @@ def _apart(with_hub: DataFrame, sets: DataFrame, tied: DataFrame, percent: int)
     places = written(both.select("*", F.posexplode("early").alias("before", "value")).drop("early"), "places")
     x, y = places.where("far").alias("x"), places.alias("y")
     after = F.least(F.col("x.size") - F.col("x.before"), F.col("y.size") - F.col("y.before"))
-    lacking = sum((F.bit_count(F.col(f"x.lacks{k}").bitwiseOR(F.col(f"y.lacks{k}"))) for k in range(4)), F.lit(0))
-    most = F.least(after, F.col("x.hub_size") - lacking + F.least("x.extra", "y.extra"))
+
+    def together(name: str):
+        return sum((F.bit_count(F.col(f"x.{name}{k}").bitwiseOR(F.col(f"y.{name}{k}"))) for k in range(4)), F.lit(0))
+
+    beside = F.least("x.extra", "y.extra", F.col("x.extra") + F.col("y.extra") - together("has"))
+    most = F.least(after, F.col("x.hub_size") - together("lacks") + beside)
     met = (
         (F.col("x.hub") == F.col("y.hub"))
         & (F.col("x.value") == F.col("y.value"))
