@@ -22,7 +22,7 @@ from meridian.llm.near_dedup import near_duplicates
 from meridian.llm.packing import Example, Limits, Packer, pack_texts
 from meridian.llm.queries import tokenizer_file
 from meridian.llm.secrets import secrets
-from meridian.llm.suffix_dedup import front_code, merged, repeated_passages
+from meridian.llm.suffix_dedup import merged, repeated_passages
 from meridian.llm.word_tokens import WordTokens
 
 WORDS = [f"w{i}{'abcdefgh'[i % 8]}" for i in range(400)]
@@ -143,13 +143,26 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_of_edited_copies_in_many_blocks(spark):
+    """Made-up texts that share passages with different edits and surroundings, also with zero bytes and long runs."""
+    rng, texts = np.random.default_rng(8), {}
+    for k in range(120):
+        words = BASE.split()[k % 7 : 30 + k % 50] + sentence(k, 12).split() + BASE.split()[60 : 60 + k % 40]
+        words[int(rng.integers(len(words)))] = ("\0" * 60, "a" * 70, f"é{k % 5}", "\0")[k % 4]
+        texts[int(rng.integers(10**12)) - 10**11] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(9)
+    assert {k: tuple(r)[1:] for k, r in by_id(repeated_passages(docs)).items()} == plain_removal(texts)
+
+
 def test_merged_runs_are_sorted_and_know_common_prefixes():
     rng = np.random.default_rng(3)
-    runs = [sorted({bytes(rng.integers(97, 99, rng.integers(1, 12), dtype=np.uint8)) for _ in range(40)}) for _ in range(5)]
-    found = list(merged([front_code(r) for r in runs]))
-    assert [s for _, _, s in found] == sorted(s for r in runs for s in r)
-    for (_, _, before), (_, shared, suffix) in zip(found, found[1:]):
-        assert shared == len(os.path.commonprefix([before, suffix]))
+    runs = [sorted({bytes(rng.integers(97, 99, 9, dtype=np.uint8)) for _ in range(40)}) for _ in range(5)]
+    suffixes = [s for r in runs for s in r]
+    shares = [len(os.path.commonprefix([a, b])) for r in runs for a, b in zip([b"", *r], r)]
+    order, lengths = merged(suffixes, shares, np.cumsum([0, *map(len, runs[:-1])]).tolist())
+    found = [suffixes[i] for i in order]
+    assert found == sorted(suffixes)
+    assert lengths == [len(os.path.commonprefix([a, b])) for a, b in zip([b"", *found], found)]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
