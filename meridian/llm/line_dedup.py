@@ -1,7 +1,7 @@
 """Lines that repeat across documents, exactly or nearly.
 
-A line's signature comes from the nine characters that begin at each of its words:
-minimum hashes of these shingles, two to a band. Lines that agree in a band are compared
+A line's signature comes from the nine characters that begin at each of its words: the
+smallest hashes of these shingles, in ascending order, two neighbours to a band. Lines that agree in a band are compared
 by the exact Jaccard similarity of their runs of five characters, and of each component of
 similar lines the first stays. All of it is DataFrame expressions.
 
@@ -20,16 +20,21 @@ from meridian.llm.storage import written
 BANDS = 8
 SIMILARITY = 0.8
 RUN = 5
-# Constants by which one hash gives the order of each minimum.
-_ORDERS = [(0x9E3779B97F4A7C15 * (k + 1)) % 2**63 for k in range(2 * BANDS)]
+# Lines of so few shingles have a band for each of them as well, as no two in a row need be shared.
+FEW = 4
 
 
 def _band_keys(line: str) -> Column:
-    """One hash for each band, of the smallest shingle hashes in two orders."""
-    minima = [f"array_min(transform(h, x -> x ^ {c}L))" for c in _ORDERS]
-    keys = ", ".join(f"xxhash64({k}, {minima[2 * k]}, {minima[2 * k + 1]})" for k in range(BANDS))
-    return F.expr(f"""transform(array(transform(regexp_extract_all({line}, '(?<![^ ])(?=([^ ].{{5,8}}))', 1), s -> xxhash64(s))),
-        h -> if(size(h) = 0, cast(array() as array<bigint>), array({keys})))[0]""")
+    """One hash for each band: of two successive values among the smallest shingle hashes."""
+    hashes = F.transform(F.regexp_extract_all(line, F.lit("(?<![^ ])(?=([^ ].{5,8}))"), F.lit(1)), lambda s: F.xxhash64(s))
+    least = F.slice(F.sort_array(F.array_distinct(hashes)), 1, BANDS + 1)
+
+    def keys(h: Column) -> Column:
+        pairs = F.zip_with(F.slice(h, 1, BANDS), F.slice(h, 2, BANDS), lambda a, b: F.xxhash64(a, b))
+        return F.when(F.size(h) > FEW, pairs).otherwise(F.array_union(pairs, F.transform(h, lambda a: F.xxhash64(a))))
+
+    # The outer transform gives the hashes a name, so that they are worked out once.
+    return F.transform(F.array(least), keys)[0]
 
 
 def _similarity(a: str, b: str) -> Column:
