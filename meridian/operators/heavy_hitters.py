@@ -57,7 +57,7 @@ def heavy_hitters(df: DataFrame, key: str, share: float, tolerance: float | None
     k = int(math.ceil(2.0 / tolerance))
     rows = df.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull())
     summ = rows.mapInPandas(_summaries(key, k), "key string, count bigint")
-    summ = summ.cache()
+    summ = summ.checkpoint()
     n = summ.where(F.col("key").isNull()).agg(F.sum("count")).first()[0] or 0
     merged = summ.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("count"))
     candidates = merged.orderBy(F.col("count").desc(), F.col("key")).limit(k).select(F.col("key").alias(key))

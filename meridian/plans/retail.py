@@ -251,3 +251,27 @@ def national_seasonal_decomposition(spark: SparkSession, folder: str) -> DataFra
     m = monthly_series(spark, folder, []).withColumnRenamed("mean_sales", "value")
     return seasonal_decompose(m, [], "month_end", "value", 12).select(
         "month_end", "value", "trend", "seasonal", "residual")
+
+
+def holiday_sales_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean sales of each family on holidays that apply to the store, against ordinary days.
+
+    National holidays apply everywhere, regional ones in their state and local ones in their
+    city. Holidays are first matched with stores, which leaves one row per store and date, so
+    that the sales are never multiplied.
+    """
+    t = RetailTables(spark, folder)
+    kept = t.holidays.where(~F.coalesce("transferred", F.lit(False)) & ~F.col("type").eqNullSafe("Work Day"))
+    national = kept.where("locale = 'National'").select("date").distinct().withColumn("__national", F.lit(True))
+    places = t.stores.select("store_nbr", F.explode(F.array(
+        F.struct(F.lit("Regional").alias("locale"), F.col("state").alias("locale_name")),
+        F.struct(F.lit("Local").alias("locale"), F.col("city").alias("locale_name")))).alias("p")).select("store_nbr", "p.*")
+    nearby = kept.join(places, ["locale", "locale_name"]).select("date", "store_nbr").distinct().withColumn("__nearby", F.lit(True))
+    sales = t.sales.where(F.col("sales").isNotNull()).dropDuplicates(["id"])
+    rows = sales.join(national, "date", "left").join(nearby, ["date", "store_nbr"], "left")
+    on_holiday = F.coalesce("__national", "__nearby", F.lit(False))
+    means = rows.groupBy("family").agg(
+        F.count_if(on_holiday).alias("holiday_rows"), F.count_if(~on_holiday).alias("ordinary_rows"),
+        F.avg(F.when(on_holiday, F.col("sales"))).alias("holiday_mean"),
+        F.avg(F.when(~on_holiday, F.col("sales"))).alias("ordinary_mean"))
+    return means.withColumn("lift", F.try_divide("holiday_mean", "ordinary_mean"))

@@ -160,3 +160,17 @@ def _null_count_select(table: str, schema) -> str:
 
 
 TABLE_NULL_COUNTS_SQL = "\nUNION ALL ".join(_null_count_select(t, s) for t, s in RETAIL_TABLES.items())
+
+HOLIDAY_SALES_LIFT_SQL = """
+WITH sales AS (SELECT DISTINCT ON (id) * FROM store_sales_daily WHERE sales IS NOT NULL),
+kept AS (SELECT * FROM holiday_calendar WHERE transferred IS DISTINCT FROM true AND type IS DISTINCT FROM 'Work Day'),
+marked AS (
+  SELECT s.family, s.sales, EXISTS (SELECT 1 FROM kept h WHERE h.date = s.date AND h.locale = 'National')
+    OR EXISTS (SELECT 1 FROM kept h JOIN store_master m ON (h.locale = 'Regional' AND h.locale_name = m.state)
+      OR (h.locale = 'Local' AND h.locale_name = m.city) WHERE h.date = s.date AND m.store_nbr = s.store_nbr) AS holiday
+  FROM sales s)
+SELECT family, count(*) FILTER (holiday) AS holiday_rows, count(*) FILTER (NOT holiday) AS ordinary_rows,
+  avg(sales) FILTER (holiday) AS holiday_mean, avg(sales) FILTER (NOT holiday) AS ordinary_mean,
+  avg(sales) FILTER (holiday) / nullif(avg(sales) FILTER (NOT holiday), 0) AS lift
+FROM marked GROUP BY family
+"""

@@ -9,17 +9,17 @@ Kafka topic) with checkpointed state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from meridian.functions.grid import CITY_GRID, CITY_GRID_FINE, Grid, grid_cell, grid_cell_xy, route_key
-from meridian.functions.trips import (
-    finite,TIME_FORMAT, TRIP_COLUMNS, TRIP_FIELDS, parse_trips, valid_trip,
-                                      valid_typed_trip)
+from meridian.functions.trips import (TIME_FORMAT, TIME_PATTERN, TRIP_COLUMNS, TRIP_FIELDS, finite, parse_trips,
+                                      valid_trip, valid_typed_trip)
 from meridian.operators.heavy_hitters import heavy_hitters
 from meridian.session import work_path
 from meridian.sources import broker
+from meridian.sources.files import write_table
 from meridian.streaming import routes
 
 TOPIC = "trips"
@@ -131,8 +131,48 @@ def route_window_counts_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def busiest_routes_approx(spark: SparkSession, folder: str, share: float = 0.001,
                           tolerance: float = 0.0005) -> DataFrame:
-    """Routes holding at least ``share`` of all valid trips, found with bounded summaries."""
-    return heavy_hitters(routed(_feed(spark, folder)), "route", share, tolerance, "est_count")
+    """Routes holding at least ``share`` of all valid trips, found with bounded summaries.
+
+    The routes are written once, so that the feed is parsed once for both passes over them.
+    """
+    path = write_table(routed(_feed(spark, folder)).select("route"), work_path(spark, "trip_routes"))
+    return heavy_hitters(spark.read.parquet(path), "route", share, tolerance, "est_count")
+
+
+def profitable_taxi_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Median fare and tip of trips from each cell against the empty taxis there, per sliding window.
+
+    A taxi is empty where it dropped its last passenger, until it picks up the next. Only
+    pickups within a window's length can matter, so each taxi's events are ordered within
+    half hours (pickups also stand in the half hour before) and no taxi's history is one group.
+    """
+    trips = _parsed(_feed(spark, folder)).where(
+        valid_trip() & F.split_part("line", F.lit(","), F.lit(3)).rlike(TIME_PATTERN)
+        & F.col("pickup_datetime").isNotNull() & F.col("fare_amount").isNotNull() & F.col("tip_amount").isNotNull())
+    trips = with_routes(trips).select("medallion", "pickup_datetime", "dropoff_datetime", "pickup_cell", "dropoff_cell",
+                                      (F.col("fare_amount") + F.col("tip_amount")).alias("earned"))
+    window = F.window("dropoff_datetime", routes.WINDOW_SIZE, routes.WINDOW_SLIDE).alias("w")
+    profits = trips.groupBy(window, F.col("pickup_cell").alias("cell")).agg(
+        F.count("*").alias("trips"), F.median("earned").alias("profit"))
+
+    half_hour = 1800  # the length of a window
+    dropoff, pickup = F.unix_timestamp("dropoff_datetime"), F.unix_timestamp("pickup_datetime")
+    slot = F.floor(pickup / half_hour)
+    dropoffs = trips.select("medallion", F.floor(dropoff / half_hour).alias("slot"), dropoff.alias("at"),
+                            F.lit(None).cast("long").alias("pickup"), "dropoff_datetime", "dropoff_cell")
+    pickups = trips.select("medallion", F.explode(F.array(slot, slot - 1)).alias("slot"), pickup.alias("at"),
+                           pickup.alias("pickup"), F.lit(None).cast("timestamp").alias("dropoff_datetime"),
+                           F.lit(None).cast("string").alias("dropoff_cell"))
+    later = Window.partitionBy("medallion", "slot").orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    waiting = dropoffs.unionByName(pickups).withColumn("next", F.min("pickup").over(later)).where("dropoff_cell is not null")
+    waiting = waiting.select(window, F.col("dropoff_cell").alias("cell"), "medallion", "next")
+    empty = waiting.where(F.col("next").isNull() | (F.col("next") >= F.unix_timestamp("w.end"))).groupBy("w", "cell").agg(
+        F.count_distinct("medallion").alias("empty_taxis"))
+    both = profits.join(empty, ["w", "cell"], "full")
+    return both.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cell",
+                       F.coalesce("trips", F.lit(0)).alias("trips"), "profit",
+                       F.coalesce("empty_taxis", F.lit(0)).alias("empty_taxis"),
+                       F.try_divide("profit", "empty_taxis").alias("profitability"))
 
 
 # ---------------------------------------------------------------- streams
@@ -147,11 +187,15 @@ def _snapshot_run(spark: SparkSession, stream: DataFrame, name: str, transform,
 
 
 def frequent_routes_stream(spark: SparkSession, source: DataFrame, name: str, grid: Grid = CITY_GRID,
-                           k: int = 10, per_window: bool = False) -> DataFrame:
+                           k: int = 10, per_window: bool = False, out: str | None = None) -> DataFrame:
     """Route counts in complete mode on a 10 s trigger; each complete result is ranked and
-    written over the result table, whose last version is returned."""
+    written over the result table, whose last version is returned.
+
+    The state is kept beside the table ``out``: a later run with the same ``out`` goes on
+    from there and counts no record twice.
+    """
     counts = routes.watermarked_counts(routed(source, grid))
-    return _snapshot_run(spark, counts, name, lambda b: routes.top_routes(b, k, per_window))
+    return _snapshot_run(spark, counts, name, lambda b: routes.top_routes(b, k, per_window), out=out)
 
 
 def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,10 +216,13 @@ def frequent_routes_from_offset(spark: SparkSession, folder: str, partition: int
     return frequent_routes_stream(spark, src, "frequent_routes_from_offset")
 
 
-def frequent_routes_per_window(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten busiest routes of every window, ranked inside each micro-batch's complete result."""
+def frequent_routes_per_window(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The ten busiest routes of every window, ranked inside each micro-batch's complete result.
+
+    Give ``out`` to resume an earlier run (see ``frequent_routes_stream``).
+    """
     return frequent_routes_stream(spark, _stream(spark, broker.feed_path(folder)), "frequent_routes_per_window",
-                                  per_window=True)
+                                  per_window=True, out=out)
 
 
 def land_feed(records: DataFrame, path: str, segments: int) -> str:

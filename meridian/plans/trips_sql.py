@@ -99,3 +99,27 @@ FREQUENT_ROUTES_PER_WINDOW_SQL = f"""SELECT window_start, window_end, rank, rout
 
 BUSIEST_ROUTES_SQL = f"""WITH r AS ({_routes()}), c AS (SELECT route, CAST(count(*) AS BIGINT) AS est_count FROM r GROUP BY route)
 SELECT route, est_count FROM c WHERE est_count >= 0.00075 * (SELECT count(*) FROM r)"""
+
+
+PROFITABLE_TAXI_AREAS_SQL = """
+WITH lines AS (SELECT string_split(decode(value), ',') AS f FROM trip_feed),
+typed AS (SELECT f[1] AS medallion, try_strptime(f[3], '%Y-%m-%d %H:%M:%S') AS picked, try_strptime(f[4], '%Y-%m-%d %H:%M:%S') AS dropped,
+    try_cast(f[5] AS DOUBLE) AS secs, try_cast(f[6] AS DOUBLE) AS miles, try_cast(f[7] AS DOUBLE) AS x1, try_cast(f[8] AS DOUBLE) AS y1,
+    try_cast(f[9] AS DOUBLE) AS x2, try_cast(f[10] AS DOUBLE) AS y2, try_cast(f[12] AS DOUBLE) AS fare, try_cast(f[15] AS DOUBLE) AS tip,
+    try_cast(f[17] AS DOUBLE) AS total FROM lines
+  WHERE len(f) >= 17 AND regexp_full_match(f[3], '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d') AND regexp_full_match(f[4], '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')),
+trips AS (SELECT medallion, picked, dropped, fare + tip AS earned,
+    (-ceil((y1 - 41.47718278) / 0.004491556))::BIGINT || '-' || ceil((x1 + 74.916578) / 0.005986)::BIGINT AS from_cell,
+    (-ceil((y2 - 41.47718278) / 0.004491556))::BIGINT || '-' || ceil((x2 + 74.916578) / 0.005986)::BIGINT AS to_cell
+  FROM typed WHERE picked IS NOT NULL AND dropped IS NOT NULL AND isfinite(secs) AND secs > 0 AND isfinite(miles) AND miles > 0
+    AND isfinite(total) AND total > 0 AND isfinite(fare) AND isfinite(tip)
+    AND x1 > -74.916578 AND x1 < -73.120778 AND x2 > -74.916578 AND x2 < -73.120778
+    AND y1 > 40.12971598 AND y1 < 41.47718278 AND y2 > 40.12971598 AND y2 < 41.47718278),
+placed AS (SELECT *, time_bucket(INTERVAL 10 minutes, dropped, TIMESTAMP '1970-01-01') - k * INTERVAL 10 minutes AS start FROM trips, range(3) r(k)),
+profits AS (SELECT start, from_cell AS cell, count(*) AS trips, median(earned) AS profit FROM placed GROUP BY ALL),
+waiting AS (SELECT start, to_cell AS cell, count(DISTINCT medallion) AS empty_taxis FROM placed p
+  WHERE NOT EXISTS (SELECT 1 FROM trips t WHERE t.medallion = p.medallion AND t.picked > p.dropped AND t.picked < p.start + INTERVAL 30 minutes) GROUP BY ALL)
+SELECT start AS window_start, start + INTERVAL 30 minutes AS window_end, cell, coalesce(trips, 0) AS trips, profit,
+  coalesce(empty_taxis, 0) AS empty_taxis, profit / empty_taxis AS profitability
+FROM profits FULL JOIN waiting USING (start, cell)
+"""

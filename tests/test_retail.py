@@ -33,6 +33,7 @@ CASES = [
     ("national_naive_rmse", retail.national_naive_rmse, retail_sql.NATIONAL_NAIVE_RMSE_SQL),
     ("oil_price_filled", retail.oil_price_filled, retail_sql.OIL_PRICE_FILLED_SQL),
     ("table_null_counts", retail.table_null_counts, retail_sql.TABLE_NULL_COUNTS_SQL),
+    ("holiday_sales_lift", retail.holiday_sales_lift, retail_sql.HOLIDAY_SALES_LIFT_SQL),
     ("enriched_sales", retail.enriched_sales, retail_sql.ENRICHED_SALES_SQL),
     ("enriched_sales_filled_oil", retail.enriched_sales_filled_oil, retail_sql.ENRICHED_SALES_FILLED_OIL_SQL),
 ]

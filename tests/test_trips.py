@@ -22,6 +22,7 @@ CASES = [
     ("frequent_routes_per_window", trips.frequent_routes_per_window, trips_sql.FREQUENT_ROUTES_PER_WINDOW_SQL),
     ("route_counts_restart", trips.route_counts_restart, trips_sql.ROUTE_WINDOW_COUNTS_SQL),
     ("route_window_counts_from_files", trips.route_window_counts_from_files, trips_sql.ROUTE_WINDOW_COUNTS_SQL),
+    ("profitable_taxi_areas", trips.profitable_taxi_areas, trips_sql.PROFITABLE_TAXI_AREAS_SQL),
     ("busiest_routes_approx", trips.busiest_routes_approx, trips_sql.BUSIEST_ROUTES_SQL),
 ]
 
@@ -67,6 +68,17 @@ def test_append_mode_drops_the_late_trip_only(spark):
     assert counts == {"02:40": 1, "02:50": 1, "03:00": 1, "03:30": 1, "03:40": 3, "03:50": 3, "04:00": 2}
 
 
+def test_ranking_resumes_where_an_earlier_run_stopped(spark, tmp_path):
+    lines = [GOOD.format(t) for t in ("03:00:00", "03:05:00", "03:10:00", "04:00:00")]
+    feed, inbox = feed_of(spark, lines), str(tmp_path / "trip_feed.parquet")
+    for part in ("offset < 2", "offset >= 2"):
+        feed.where(part).coalesce(1).write.mode("append").parquet(inbox)
+        found = trips.frequent_routes_per_window(spark, str(tmp_path), out=str(tmp_path / "ranked"))
+    whole = trips.frequent_routes_per_window(spark, str(tmp_path))
+    assert sorted(found.collect()) == sorted(whole.collect())
+    assert sum(r["count"] for r in found.collect()) == 3 * len(lines)
+
+
 def test_csv_stream_judges_values_like_the_direct_path(spark, tmp_path):
     """Made-up lines with infinite numbers and a padded time, in a session that isn't in UTC."""
     good = GOOD.format("00:10:00")
