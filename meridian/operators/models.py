@@ -191,6 +191,84 @@ def _css_residuals(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndar
     return e
 
 
+def _stable(coefs: np.ndarray) -> np.ndarray:
+    """For each row c1 ... cp, whether 1 - c1 z - ... - cp z^p has its roots outside the unit circle."""
+    k, p = coefs.shape
+    if not p:
+        return np.ones(k, bool)
+    companion = np.zeros((k, p, p))
+    companion[:, 0] = coefs
+    companion[:, np.arange(1, p), np.arange(p - 1)] = 1.0
+    return np.abs(np.linalg.eigvals(companion)).max(axis=1) < 1 - 1e-6
+
+
+def _css_errors(x: np.ndarray, params: np.ndarray, p: int) -> np.ndarray:
+    """One-step errors after the first p values for each row of parameters; earlier errors are 0."""
+    k, q, n = len(params), params.shape[1] - p, len(x)
+    lags = np.stack([x[p - i:n - i] for i in range(1, p + 1)]) if p else np.zeros((0, n))
+    own = x[p:] - params[:, :p] @ lags
+    errors = np.zeros((k, q + n - p))
+    ma = params[:, p:][:, ::-1]
+    for t in range(n - p):
+        errors[:, q + t] = own[:, t] - (ma * errors[:, t:t + q]).sum(axis=1)
+    return errors[:, q:]
+
+
+def fit_css(x: np.ndarray, p: int, q: int, tolerance: float = 1e-3, max_sweeps: int = 2000) -> tuple[np.ndarray, np.ndarray, float]:
+    """ARMA coefficients of least conditional sum of squares, stationary and invertible.
+
+    From each starting point, every coefficient in turn (and the direction of the last sweep) is
+    searched on a line, near and far; all steps are judged at once. It ends when a whole sweep
+    lowers the sum by less than ``tolerance`` of it. Returns ar, ma and the sum.
+    """
+    reach = np.concatenate([np.linspace(-0.1, 0.1, 41), np.geomspace(1e-4, 0.5, 12), -np.geomspace(1e-4, 0.5, 12)])
+
+    def sums(trials: np.ndarray) -> np.ndarray:
+        good = _stable(trials[:, :p]) & _stable(-trials[:, p:])
+        out = np.full(len(trials), np.inf)
+        out[good] = (_css_errors(x, trials[good], p) ** 2).sum(axis=1)
+        return out
+
+    best, least = np.zeros(p + q), np.inf
+    starts = [np.zeros(p + q)] + [np.r_[np.full(min(p, 1), a), np.zeros(max(p - 1, 0)), np.full(min(q, 1), b), np.zeros(max(q - 1, 0))]
+                                  for a, b in ((-0.5, 0.5), (-0.5, -0.5), (0.5, -0.5))]
+    for params in starts:
+        now = sums(params[None])[0]
+        for _ in range(max_sweeps):
+            before, came_from = now, params
+            for i in range(p + q):
+                trials = params + reach[:, None] * np.eye(p + q)[i]
+                found = sums(trials)
+                if found.min() < now:
+                    now, params = found.min(), trials[found.argmin()]
+            along = params + np.geomspace(0.1, 30, 25)[:, None] * (params - came_from)
+            found = sums(along)
+            if found.min() < now:
+                now, params = found.min(), along[found.argmin()]
+            if before - now <= tolerance * before:
+                break
+        if now < least:
+            best, least = params, now
+    return best[:p], best[p:], float(least)
+
+
+def continue_series(y: np.ndarray, ar: np.ndarray, ma: np.ndarray, d: int, horizon: int) -> np.ndarray:
+    """The next ``horizon`` values of ``y`` by an ARIMA recursion without further errors."""
+    levels = [np.asarray(y, float)]
+    for _ in range(d):
+        levels.append(np.diff(levels[-1]))
+    x, p, q = levels[-1], len(ar), len(ma)
+    values = list(x)
+    errors = [0.0] * q + list(_css_errors(x, np.r_[ar, ma][None], p)[0])
+    for _ in range(horizon):
+        values.append(sum(c * values[-1 - i] for i, c in enumerate(ar)) + sum(c * errors[-1 - j] for j, c in enumerate(ma)))
+        errors.append(0.0)
+    forecast = np.array(values[len(x):])
+    for level in reversed(levels[:-1]):
+        forecast = level[-1] + np.cumsum(forecast)
+    return forecast
+
+
 def arima(values, p: int = 4, d: int = 2, q: int = 4, horizon: int = 17, refine: int = 60) -> dict:
     """ARIMA(p, d, q) without a constant: difference d times, fit ARMA, forecast, integrate.
 

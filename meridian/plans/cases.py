@@ -23,7 +23,7 @@ from meridian.operators.hulls import convex_hull_by_group
 from meridian.operators.tables import join_null_safe, minmax_by_group, pivot_report
 from meridian.session import work_path
 from meridian.sources.files import csv_sink, read_table, write_table
-from meridian.sources.panel import PANEL_ID_COLUMNS, day_columns, distinct_locations, explode_days, pack_days
+from meridian.sources.panel import PANEL_ID_COLUMNS, csv_panel, day_columns, distinct_locations, explode_days, pack_days
 
 LOC = ["province", "country"]
 WEEK_ORIGIN = dt.date(2020, 1, 22)
@@ -260,9 +260,20 @@ def monthly_mean_by_country(panel: DataFrame, countries: Sequence[str] | None =
 
 def country_monthly_mean(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
     """Mean daily new cases per country and month, also written as a month x country CSV report."""
+    return written_monthly_mean(load_panel(spark, folder), report_path)
+
+
+def country_monthly_mean_from_csv(spark: SparkSession, path: str, report_path: str | None = None) -> DataFrame:
+    """``country_monthly_mean`` of a panel kept as headed CSV files with M/d/yy day columns."""
+    return written_monthly_mean(csv_panel(spark, path), report_path)
+
+
+def written_monthly_mean(panel: DataFrame, report_path: str | None = None) -> DataFrame:
+    """Monthly means per country, written as a table and as a report."""
+    spark = panel.sparkSession
     # The result is written once and read back, so the report and the caller reuse
     # it instead of recomputing the panel pipeline for each.
-    table = write_table(monthly_mean_by_country(load_panel(spark, folder)), work_path(spark, "country_monthly_mean"))
+    table = write_table(monthly_mean_by_country(panel), work_path(spark, "country_monthly_mean"))
     result = spark.read.parquet(table)
     write_month_report(result, report_path or work_path(spark, "country_monthly_mean_report"))
     return result
@@ -338,25 +349,31 @@ def monthly_mean_normalized(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_location_clusters(spark: SparkSession, folder: str, k: int = 4, max_iter: int = 20) -> DataFrame:
     """Per month, one-dimensional k-means of all locations' normalised monthly means."""
-    points = monthly_mean_normalized_frame(load_panel(spark, folder)).select(*LOC, "month", "normalized")
+    points = _written(monthly_mean_normalized_frame(load_panel(spark, folder)).select(*LOC, "month", "normalized"), "cluster_points")
     seeds = quantile_seeds(points, ["month"], "normalized", k)
     clustered = kmeans_1d(points, ["month"], "normalized", seeds, pseudo_count=1, max_iter=max_iter, stop="centroids")
     return clustered.select(*LOC, "month", "normalized", "cluster", "centroid")
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that several steps read, and return it."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, work_path(df.sparkSession, name)))
+
+
 # Seed positions of the four centroids among the 50 ranked locations: the rows a
 # seeded random draw of 4 out of 50 picks, kept so that labels stay comparable.
 TOP50_SEED_POSITIONS = [13, 39, 30, 45]
 
 
 def monthly_clusters_frame(panel: DataFrame, top: int = 50, k: int = 4, max_iter: int = 20,
-                           seed_positions: Sequence[int] = TOP50_SEED_POSITIONS) -> DataFrame:
-    """Cluster, month by month, the monthly means of the ``top`` steepest locations.
+                           seed_positions: Sequence[int] = TOP50_SEED_POSITIONS, month: dt.date | None = None) -> DataFrame:
+    """Cluster, month by month (or one ``month`` only), the monthly means of the ``top`` steepest locations.
 
     Locations are ranked by the least-squares slope of their monthly increases; the
     chosen ones are numbered 0..top-1 and their monthly means normalised per month.
     """
-    monthly = location_monthly(panel)
+    # Ranking, means and seeds all come from this table, so that it is worked out once.
+    monthly = _written(location_monthly(panel), "location_monthly")
     slopes = series.trend_slope(monthly, LOC, "month", "increase", out="slope")
     info = locations(panel).select(*LOC, "lat", "lon")
     ranked = _rank_slopes(slopes, top).withColumn("number", F.col("rank") - 1).select(*LOC, "slope", "number")
@@ -364,7 +381,9 @@ def monthly_clusters_frame(panel: DataFrame, top: int = 50, k: int = 4, max_iter
     chosen = F.broadcast(join_null_safe(ranked, info, LOC))
     means = join_null_safe(monthly.select(*LOC, "month", "mean_daily"), chosen, LOC).select(
         *LOC, "lat", "lon", "slope", "number", "month", "mean_daily")
-    points = minmax_by_group(means, ["month"], "mean_daily", "normalized")
+    if month is not None:
+        means = means.where(F.col("month") == F.lit(month))
+    points = _written(minmax_by_group(means, ["month"], "mean_daily", "normalized"), "cluster_points")
     picks = F.array(*[F.lit(p) for p in seed_positions])
     seeds = points.where(F.array_contains(picks, F.col("number"))).select(
         "month", (F.array_position(picks, F.col("number")) - 1).cast("int").alias("idx"),
@@ -389,8 +408,7 @@ def cluster_hulls(spark: SparkSession, folder: str, month: dt.date | None = None
     panel = load_panel(spark, folder)
     if month is None:
         month = max(d for _, d in day_columns(panel, PANEL_ID_COLUMNS)).replace(day=1)
-    clustered = monthly_clusters_frame(panel)
-    last = clustered.where(F.col("month") == F.lit(month))
+    last = monthly_clusters_frame(panel, month=month)
     return convex_hull_by_group(
         last.select("cluster", F.col("slope").alias("x"), F.col("mean_daily").alias("y")), ["cluster"], "x", "y"
     )

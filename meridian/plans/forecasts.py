@@ -13,13 +13,15 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import models
 from meridian.operators import retail as R
 from meridian.operators import series
 from meridian.plans.retail import SERIES, monthly_series, train_test_frame
+from meridian.session import work_path
+from meridian.sources.files import write_table
 from meridian.sources.retail import RetailTables
 
 # ---------------------------------------------------------------- ADF
@@ -133,6 +135,36 @@ def arima_forecast(spark: SparkSession, folder: str, order=(4, 2, 4), n_train: i
     return arima_frame(monthly_series(spark, folder), order, n_train)
 
 
+def arima_forecast_fixed_order(spark: SparkSession, folder: str, order: tuple[int, int, int] = (4, 2, 4),
+                               n_train: int = 38) -> DataFrame:
+    """ARIMA of a given order per series by least conditional sum of squares, scored on the months after.
+
+    One row per series; those with too few months to test or to fit have no model.
+    """
+    p, d, q = order
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("month_end")
+        y = pdf["value"].dropna().to_numpy(float)
+        train, test = y[:n_train], y[n_train:]
+        row = {**{k: pdf[k].iloc[0] for k in SERIES}, "n_train": len(train), "n_test": len(test),
+               "ar": None, "ma": None, "css": None, "forecast": None, "rmse": None}
+        if len(test) and len(train) > p + d:
+            ar, ma, css = models.fit_css(np.diff(train, n=d), p, q)
+            forecast = models.continue_series(train, ar, ma, d, len(test))
+            row |= {"ar": ar.tolist(), "ma": ma.tolist(), "css": css, "forecast": forecast.tolist(),
+                    "rmse": float(np.sqrt(np.mean((test - forecast) ** 2)))}
+        return pd.DataFrame([row])
+
+    months = monthly_series(spark, folder)
+    usable = train_test_frame(months, SERIES, n_train).select(*SERIES, "month_end", "value")
+    # A series without usable months keeps its row.
+    every = months.select(*SERIES).distinct().join(usable, SERIES, "left")
+    return every.groupBy(*SERIES).applyInPandas(
+        fit, "store_nbr bigint, family string, n_train bigint, n_test bigint, ar array<double>, ma array<double>, "
+             "css double, forecast array<double>, rmse double")
+
+
 # ---------------------------------------------------------------- comparison
 
 def forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,49 +191,91 @@ def forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring future dates
 
 def future_sales_forecast(spark: SparkSession, folder: str, recent_days: int = 28) -> DataFrame:
-    """Predict sales for every row of the dates to forecast.
+    """Predict sales for every row of the dates to forecast (see ``predict_sales``)."""
+    t = RetailTables(spark, folder)
+    return predict_sales(t.sales, t.future, t.holidays, t.stores, t.oil, recent_days)
+
+
+def predict_sales(sales: DataFrame, future: DataFrame, holidays: DataFrame, stores: DataFrame, oil: DataFrame,
+                  recent_days: int = 28) -> DataFrame:
+    """Sales of the ``future`` rows by a multiplicative profile model of the history in ``sales``.
 
-    A multiplicative profile model, fitted with grouped aggregates only:
     level = the series' mean daily sales over its last ``recent_days`` days;
     weekday factor = the series' mean on that weekday over its overall mean;
-    promotion factor = the family's mean sales on promoted days over unpromoted days
-    (1 when either is unknown); holiday factor = mean sales on national holiday
-    dates over other dates, per store type; oil and receipts are carried as context.
-    Every factor is a groupBy over the history, so the model trains in one pass per
-    factor, and scoring is a join of the future rows to small per-key tables.
+    promotion factor = the family's mean on promoted or unpromoted days, as it is;
+    holiday factor = the mean on national holidays, per store type;
+    oil factor = what the family's least-squares slope on the oil price makes of the
+    price's change since the recent days, at most a tenth up or down. The last three compare
+    sales with their own series' mean, so that large stores don't weigh more. A factor that the
+    history can't tell is 1. The history is summed once by series, date and promotion, and
+    every factor comes from that table.
     """
-    t = RetailTables(spark, folder)
-    hist = t.sales.where(F.col("sales").isNotNull()).dropDuplicates(["id"])
+    national = holidays.where((F.col("locale") == "National") & ~F.col("transferred")
+                              & (F.col("type") != "Work Day")).select("date").distinct().withColumn("__hol", F.lit(True))
+    types = stores.select("store_nbr", F.col("type").alias("store_type")).dropDuplicates(["store_nbr"])
+    prices = oil.groupBy("date").agg(F.avg("dcoilwtico").alias("__oil"))
+    days = sales.where(F.col("sales").isNotNull()).dropDuplicates(["id"]).groupBy(
+        *SERIES, "date", F.coalesce(F.col("onpromotion") > 0, F.lit(False)).alias("__promoted")).agg(
+        F.sum("sales").alias("__sum"), F.count("sales").alias("__n"))
+    hist = sales.sparkSession.read.parquet(write_table(days, work_path(sales.sparkSession, "sales_days")))
+
+    def mean(when=None) -> Column:
+        total, n = (F.col("__sum"), F.col("__n")) if when is None else (F.when(when, F.col("__sum")), F.when(when, F.col("__n")))
+        return F.try_divide(F.sum(total), F.sum(n))
+
     last_day = hist.groupBy(*SERIES).agg(F.max("date").alias("__last"))
-    recent = hist.join(last_day, SERIES).where(F.col("date") > F.date_sub("__last", recent_days))
-    level = recent.groupBy(*SERIES).agg(F.avg("sales").alias("level"))
-    overall = hist.groupBy(*SERIES).agg(F.avg("sales").alias("__mean"))
-    wd = hist.groupBy(*SERIES, F.weekday("date").alias("day_of_week")).agg(F.avg("sales").alias("__wd"))
-    weekday_factor = wd.join(overall, SERIES).select(
-        *SERIES, "day_of_week",
-        F.coalesce(F.try_divide(F.col("__wd"), F.col("__mean")), F.lit(1.0)).alias("weekday_factor"))
-    promo = hist.groupBy("family").agg(
-        F.avg(F.when(F.col("onpromotion") > 0, F.col("sales"))).alias("__on"),
-        F.avg(F.when(F.col("onpromotion") == 0, F.col("sales"))).alias("__off"))
-    promo_factor = promo.select("family", F.coalesce(F.try_divide("__on", "__off"), F.lit(1.0)).alias("promo_lift"))
-    national = t.holidays.where((F.col("locale") == "National") & ~F.col("transferred")
-                                & (F.col("type") != "Work Day")).select("date").distinct().withColumn("__hol", F.lit(True))
-    stores = t.stores.select("store_nbr", F.col("type").alias("store_type"))
-    hol = R.lookup_join(R.lookup_join(hist, national, ["date"]), stores, ["store_nbr"])
-    hol_factor = hol.groupBy("store_type").agg(
-        F.avg(F.when(F.col("__hol").isNotNull(), F.col("sales"))).alias("__h"),
-        F.avg(F.when(F.col("__hol").isNull(), F.col("sales"))).alias("__n")).select(
-        "store_type", F.coalesce(F.try_divide("__h", "__n"), F.lit(1.0)).alias("holiday_factor"))
-    fut = t.future.withColumn("day_of_week", F.weekday("date"))
-    fut = R.lookup_join(fut, stores, ["store_nbr"])
-    fut = R.lookup_join(fut, national, ["date"])
-    scored = (fut.join(level, SERIES, "left").join(weekday_factor, [*SERIES, "day_of_week"], "left")
-              .join(F.broadcast(promo_factor), ["family"], "left")
-              .join(F.broadcast(hol_factor), ["store_type"], "left"))
-    lift = F.when(F.col("onpromotion") > 0, F.coalesce("promo_lift", F.lit(1.0))).otherwise(F.lit(1.0))
-    holiday = F.when(F.col("__hol").isNotNull(), F.coalesce("holiday_factor", F.lit(1.0))).otherwise(F.lit(1.0))
-    pred = F.greatest(F.lit(0.0), F.coalesce("level", F.lit(0.0)) * F.coalesce("weekday_factor", F.lit(1.0))
-                      * lift * holiday)
-    return scored.select("id", "date", "store_nbr", "family", "onpromotion", pred.alias("sales"),
-                         F.col("level"), F.col("weekday_factor"), lift.alias("promotion_factor"),
-                         holiday.alias("holiday_factor"))
+    recent = F.col("date") > F.date_sub("__last", recent_days)
+    level = hist.join(last_day, SERIES).groupBy(*SERIES).agg(mean(recent).alias("level"), mean().alias("__mean"))
+    weekdays = hist.groupBy(*SERIES, F.weekday("date").alias("day_of_week")).agg(mean().alias("__wd"))
+    relative = hist.join(level.where("__mean > 0"), SERIES).withColumn("__sum", F.col("__sum") / F.col("__mean"))
+    promotions = relative.groupBy("family", "__promoted").agg(mean().alias("promo_lift"))
+    on_holiday = F.col("__hol").isNotNull()
+    holiday_lifts = R.lookup_join(R.lookup_join(relative, national, ["date"]), types, ["store_nbr"]).groupBy("store_type").agg(
+        mean(on_holiday).alias("holiday_lift"))
+    # One row per family and date, so that busy days don't weigh more than quiet ones.
+    priced = relative.groupBy("family", "date").agg(mean().alias("__day")).join(prices, "date")
+    slopes = priced.groupBy("family").agg(F.regr_slope("__day", "__oil").alias("__slope"))
+    end = F.lit(hist.agg(F.max("date")).first()[0]).cast("date")
+    recent_price = prices.where((F.col("date") <= end) & (F.col("date") > F.date_sub(end, recent_days))).agg(F.avg("__oil")).first()[0]
+
+    fut = R.lookup_join(future.withColumn("day_of_week", F.weekday("date")).withColumn(
+        "__promoted", F.coalesce(F.col("onpromotion") > 0, F.lit(False))), types, ["store_nbr"])
+    fut = R.lookup_join(R.lookup_join(fut, national, ["date"]), prices, ["date"])
+    scored = (fut.join(level, SERIES, "left").join(weekdays, [*SERIES, "day_of_week"], "left")
+              .join(promotions, ["family", "__promoted"], "left").join(slopes, ["family"], "left")
+              .join(holiday_lifts, ["store_type"], "left"))
+    one = F.lit(1.0)
+    weekday = F.coalesce(F.try_divide("__wd", "__mean"), one)
+    lift = F.coalesce("promo_lift", one)
+    holiday = F.when(on_holiday, F.coalesce("holiday_lift", one)).otherwise(one)
+    change = F.coalesce(F.col("__slope") * (F.col("__oil") - F.lit(recent_price).cast("double")), F.lit(0.0))
+    oil_factor = one + F.greatest(F.lit(-0.1), F.least(F.lit(0.1), change))
+    pred = F.greatest(F.lit(0.0), F.coalesce("level", F.lit(0.0)) * weekday * lift * holiday * oil_factor)
+    return scored.select("id", "date", "store_nbr", "family", "onpromotion", pred.alias("sales"), "level",
+                         weekday.alias("weekday_factor"), lift.alias("promotion_factor"),
+                         holiday.alias("holiday_factor"), oil_factor.alias("oil_factor"))
+
+
+def future_sales_forecast_backtest(spark: SparkSession, folder: str, days: int = 16,
+                                   predictions: str | None = None) -> DataFrame:
+    """Error of ``predict_sales`` per family on the history's last ``days`` days, held out from the fit.
+
+    Beside it stands the error of repeating the series' mean sales on its last earlier date.
+    Every held-out row's id, sales and prediction go to the table ``predictions``.
+    """
+    t = RetailTables(spark, folder)
+    last = t.sales.agg(F.max("date")).first()[0]
+    known = t.sales.where(F.col("sales").isNotNull())
+    first_held = F.date_sub(F.lit(last).cast("date"), days - 1)
+    before, held = known.where(F.col("date") < first_held), known.where(F.col("date") >= first_held).dropDuplicates(["id"])
+    model = predict_sales(before, held.drop("sales"), t.holidays, t.stores, t.oil)
+    daily = before.dropDuplicates(["id"]).groupBy(*SERIES, "date").agg(F.avg("sales").alias("mean"))
+    naive = daily.groupBy(*SERIES).agg(F.max_by("mean", "date").alias("naive"))
+    rows = held.select("id", *SERIES, "sales").join(model.select("id", F.col("sales").alias("prediction")), "id")
+    rows = rows.join(naive, SERIES, "left").select("id", "family", "sales", "prediction", F.coalesce("naive", F.lit(0.0)).alias("naive"))
+    table = spark.read.parquet(write_table(rows, predictions or work_path(spark, "held_out_predictions")))
+
+    def rmse(column: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("sales") - F.col(column), 2)))
+
+    return table.groupBy("family").agg(F.count("*").alias("n"), rmse("prediction").alias("rmse"), rmse("naive").alias("naive_rmse"))

@@ -17,7 +17,10 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     With ``schema`` the types are declared (the production path: no inference pass);
     without it Spark infers them, which costs an extra scan of the input.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    # Quotes within text are doubled. An empty field is NULL and "" an empty text: a mark that no
+    # text consists of keeps the reader from taking both for NULL.
+    reader = spark.read.options(header="true", mode="PERMISSIVE", escape='"', nullValue="\0null\0",
+                                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -27,7 +30,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as CSV files with a header row and texts as they are; returns ``path``."""
-    exact = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    exact = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
     df.write.mode(mode).options(header="true", **exact).csv(path)
     return path
 

@@ -10,9 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import functions as F
 
+from meridian.sources.files import csv_scan
+
 # Day columns of the Parquet panel are named dYYYY_MM_DD; the CSV export of the same
 # data names them M/d/yy.
 PARQUET_DAY_FORMAT = "d%Y_%m_%d"
@@ -31,6 +34,18 @@ def day_columns(df: DataFrame, id_cols: list[str], fmt: str = PARQUET_DAY_FORMAT
     return out
 
 
+def csv_panel(spark: SparkSession, path: str) -> DataFrame:
+    """A panel from headed CSV files whose day columns are named M/d/yy, with the Parquet panel's column names.
+
+    The first four columns are province, country, latitude and longitude. Only the header is
+    read to learn the days; no pass over the data infers types.
+    """
+    header = spark.read.option("header", "true").csv(path).columns
+    raw = csv_scan(spark, path, StructType([StructField(name, StringType()) for name in header]))
+    days = [day.strftime(PARQUET_DAY_FORMAT) for _, day in day_columns(raw, header[:4], CSV_DAY_FORMAT)]
+    return raw.toDF(*PANEL_ID_COLUMNS, *days).withColumns({c: F.col(c).cast("double") for c in ("lat", "lon")})
+
+
 def _parse_day(name: str, fmt: str) -> dt.date:
     if fmt == CSV_DAY_FORMAT:
         # M/d/yy without zero padding: strptime accepts unpadded fields for %m and %d.

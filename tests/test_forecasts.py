@@ -76,3 +76,32 @@ def test_forecast_jobs_cover_every_series(spark, medium):
     fut = forecasts.future_sales_forecast(spark, medium)
     assert fut.count() == spark.read.parquet(f"{medium}/store_sales_future.parquet").count()
     assert fut.where(F.col("sales").isNull() | (F.col("sales") < 0)).count() == 0
+
+
+def test_held_out_sales_are_predicted_about_as_well_as_by_repetition(spark, small, tmp_path):
+    table = str(tmp_path / "predictions")
+    found = forecasts.future_sales_forecast_backtest(spark, small, predictions=table).toPandas()
+    rows = spark.read.parquet(table).toPandas()
+    again = ((rows["sales"] - rows["prediction"]) ** 2).groupby(rows["family"]).mean() ** 0.5
+    assert np.allclose(found.set_index("family")["rmse"].sort_index(), again.sort_index())
+    pooled = [float(np.sqrt((found["n"] * found[c] ** 2).sum() / found["n"].sum())) for c in ("rmse", "naive_rmse")]
+    assert pooled[0] <= 1.5 * pooled[1]
+
+
+def test_least_sum_of_squares_has_no_better_neighbour():
+    rng = np.random.default_rng(5)
+    noise = rng.normal(size=300)
+    x = noise.copy()
+    for t in range(1, 300):
+        x[t] = 0.6 * x[t - 1] + noise[t] + 0.4 * noise[t - 1]
+    ar, ma, _ = models.fit_css(x, 1, 1)
+    assert abs(ar[0] - 0.6) < 0.15 and abs(ma[0] - 0.4) < 0.15
+    for seed in range(3):
+        series = np.diff(np.random.default_rng(seed).normal(100, 10, 38), n=2)
+        ar, ma, css = models.fit_css(series, 4, 4)
+        for i in range(8):
+            for step in np.linspace(-0.1, 0.1, 33):
+                near = np.r_[ar, ma]
+                near[i] += step
+                if models._stable(near[None, :4])[0] and models._stable(-near[None, 4:])[0]:
+                    assert (models._css_errors(series, near[None], 4) ** 2).sum() >= 0.99 * css
