@@ -5,8 +5,10 @@ smallest hashes of these shingles, in ascending order, two neighbours to a band.
 by the exact Jaccard similarity of their runs of five characters, and of each component of
 similar lines the first stays. All of it is DataFrame expressions.
 
-Equal lines are one node from the start, and in each band's list every line is compared with the
-list's two outermost members only, so that the work grows with the lines, not with their pairs.
+Equal lines are one node from the start, and in each band's list every line is first compared with the
+list's two outermost members, which ties most families without all their pairs. Where members of a
+list are still apart after that, they are compared with each other, in long lists by their rarest runs: two
+similar lines share one of these for certain, while words that a whole family has in common bring no lines together.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ SIMILARITY = 0.8
 RUN = 5
 # Lines of so few shingles have a band for each of them as well, as no two in a row need be shared.
 FEW = 4
+# Members of lists up to this length are compared pair by pair, those of longer ones by their rarest runs.
+SHORT = 32
+# Bounds are eased by this much, so that no pair of exactly the least similarity is lost to rounding.
+ROUNDING = 1e-6
 
 
 def _band_keys(line: str) -> Column:
@@ -37,12 +43,58 @@ def _band_keys(line: str) -> Column:
     return F.transform(F.array(least), keys)[0]
 
 
-def _similarity(a: str, b: str) -> Column:
-    """The Jaccard similarity of two lines' runs of five characters; a shorter line is one run."""
-    runs = [f"if(length({x}) < {RUN}, array({x}), array_distinct(regexp_extract_all({x}, '(?s)(?=(.{{{RUN}}}))', 1)))" for x in (a, b)]
-    # The transforms give the runs and their overlap names, so that each is worked out once.
-    return F.expr(f"""transform(transform(array(struct({runs[0]} as x, {runs[1]} as y)), r -> struct(size(array_intersect(r.x, r.y)) as shared, size(r.x) + size(r.y) as both)),
-        r -> r.shared / (r.both - r.shared))[0]""")
+def _runs(line: str) -> str:
+    """SQL for a line's distinct runs of five characters; a shorter line is one run."""
+    return f"if(length({line}) < {RUN}, array({line}), array_distinct(regexp_extract_all({line}, '(?s)(?=(.{{{RUN}}}))', 1)))"
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose lines have a high enough Jaccard similarity of their runs."""
+    x = texts.select(F.col("node").alias("a"), F.col("line").alias("x"), F.col("size").alias("x_size"))
+    y = texts.select(F.col("node").alias("b"), F.col("line").alias("y"), F.col("size").alias("y_size"))
+    both = pairs.join(x, "a").join(y, "b").where(F.least("x_size", "y_size") >= similarity * F.greatest("x_size", "y_size") - ROUNDING)
+    # The transform gives the overlap a name, so that it is worked out once.
+    share = F.expr(f"transform(array(size(array_intersect({_runs('x')}, {_runs('y')}))), n -> n / (x_size + y_size - n))[0]")
+    return both.where(share >= similarity).select("a", "b")
+
+
+def _apart(inner: DataFrame, tied: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of lines with a common list that may be similar though they are in different components.
+
+    ``inner`` has the members (key, node) of lists that weren't compared with each other. Short lists
+    give all their pairs. In longer ones the members put their runs in one order, the rarest in
+    the list first. Two similar lines then have a run in common among the first of both, and
+    where it lies tells how much they can share at most. Runs that a single member has are only counted.
+    """
+    members = inner.join(tied, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    split = members.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = written(members.join(split.select("key", "members"), "key"), "lists")
+    x, y = members.where(F.col("members") <= SHORT).alias("x"), members.alias("y")
+    short = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node")))
+
+    long = members.where(F.col("members") > SHORT).join(texts, "node")
+    runs = written(long.select("key", "node", "component", "size", F.explode(F.expr(_runs("line"))).alias("run")), "runs")
+    common = runs.groupBy("key", "run").agg(F.count("*").alias("lines")).where("lines > 1")
+    ordered = runs.join(common, ["key", "run"]).groupBy("key", "node", "component", "size").agg(F.sort_array(F.collect_list(F.struct("lines", "run"))).alias("shared"))
+    alone = F.col("size") - F.size("shared")
+    first = F.col("size") - F.ceil(F.col("size") * similarity - ROUNDING) + 1 - alone
+    early = ordered.where(first > 0).select("key", "node", "component", "size", alone.alias("alone"), F.slice("shared", F.lit(1), first.cast("int")).alias("early"))
+    places = early.select("key", "node", "component", "size", "alone", F.posexplode("early").alias("at", "early"))
+    places = written(places.select("key", "node", "component", "size", (F.col("size") - F.col("alone") - F.col("at")).alias("rest"), "early.run"), "places")
+
+    # Lines of a run's largest component are only compared with those of others.
+    groups = places.groupBy("key", "run").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    places = written(places.join(groups.select("key", "run", "main"), ["key", "run"]).withColumn("far", F.col("component") != F.col("main")).drop("main"), "places")
+    x, y = places.where("far").alias("x"), places.alias("y")
+    met = (
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.run") == F.col("y.run"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (~F.col("y.far") | (F.col("x.node") < F.col("y.node")))
+        & ((1 + similarity) * F.least("x.rest", "y.rest") >= similarity * (F.col("x.size") + F.col("y.size")) - ROUNDING)
+    )
+    ends = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+    return short.select(*ends).unionAll(x.join(y, met).select(*ends)).distinct()
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -63,14 +115,17 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     signed = written(lines.select("doc_id", "line_no", "node", _band_keys("line").alias("keys")), "lines")
     postings = signed.select("node", F.explode("keys").alias("key"))
     lists = postings.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    met = postings.join(lists, "key").select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
+    members = written(postings.join(lists, "key").distinct(), "lists")
+    met = members.select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
     pairs = written(met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = written(lines.select("node", "line").join(wanted, "node").groupBy("node").agg(F.min("line").alias("line")), "lines")
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
-    both = both.where(F.least(F.length("x"), F.length("y")) >= similarity * F.greatest(F.length("x"), F.length("y")) - RUN)
-    tied = connected_components(both.where(_similarity("x", "y") >= similarity).select("a", "b"))
+    wanted = members.select("node").distinct()
+    texts = lines.select("node", "line").join(wanted, "node").groupBy("node").agg(F.min("line").alias("line"))
+    texts = written(texts.withColumn("size", F.size(F.expr(_runs("line")))), "lines")
+    tied = connected_components(_similar(pairs, texts, similarity))
+    inner = members.where("node != low and node != high").select("key", "node")
+    more = _similar(_apart(inner, tied, texts, similarity), texts, similarity)
+    tied = connected_components(tied.select("node", "component").unionAll(more))
 
     grouped = signed.select("doc_id", "line_no", "node").join(tied, "node", "left").select("doc_id", "line_no", F.coalesce("component", "node").alias("group"))
     place = F.struct("doc_id", "line_no")

@@ -295,6 +295,22 @@ def test_repeated_lines(docs, empty, spark):
     assert repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_of_a_family_with_a_common_template(spark):
+    """Made-up lines with most words in common, each with one near copy that only its own words tell from the others."""
+    template, rng = sentence(6, 14), np.random.default_rng(6)
+    own = [" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(6)) for _ in range(1500)]
+    rows = [(2 * k + copy, f"{template} {words}{' again' * copy}") for k, words in enumerate(own) for copy in (0, 1)]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["keep_doc_id"]) for r in found) == [(2 * k + 1, 2 * k) for k in range(len(own))]
+
+
+def test_repeated_lines_of_different_length(spark):
+    """A made-up line that repeats a phrase has no more distinct runs than one that has it once."""
+    rows = [(1, "the same words over " * 3), (2, "the same words over " * 9)]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(2, 0, 1, 0)]
+
+
 def test_pipeline_keeps_clean_documents(spark, medium):
     import corpus_pipeline
 
