@@ -41,7 +41,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     empty tables give no rows. Other columns are ignored.
     """
     items = passage_shingles(benchmark, "item_id").withColumn("item_bits", fingerprint("own"))
-    found = written(named(windows(docs, items.select("own", "size"), similarity)), "windows")
+    found = written(named(windows(docs, items.select("own", "size", "words"), similarity)), "windows")
     marked = written(distinct_windows(found).withColumn("bits", fingerprint("known")), "windows")
     left = marked.select("*", blocks("bits").alias("at")).select("*", "at.*").drop("at")
     right = items.select("item_id", "size", "own", "item_bits", blocks("item_bits").alias("at")).select("*", "at.*").drop("at")

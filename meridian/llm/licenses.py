@@ -17,7 +17,7 @@ from meridian.llm.storage import written
 BANDS = 24
 CONTAINMENT = 0.8
 
-# SPDX identifiers and the notices by which texts declare these licences.
+# SPDX identifiers and the notices by which texts declare these licences; what SPDX doesn't list has a LicenseRef.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
@@ -32,6 +32,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 
 
@@ -58,7 +59,7 @@ def licensed(docs: DataFrame, known: DataFrame | None = None, containment: float
     """
     known = notices(docs.sparkSession) if known is None else known
     templates = passage_shingles(known, "notice").join(known.select("notice", "license"), "notice")
-    found = written(named(windows(docs, templates.select("own", "size"), containment)), "windows")
+    found = written(named(windows(docs, templates.select("own", "size", "words"), containment)), "windows")
     left = distinct_windows(found).select("window", "size", "known", bands("known").alias("band", "value"))
     right = templates.select("notice", "license", "size", "own", bands("own").alias("band", "value"))
     pairs = left.join(right, ["size", "band", "value"]).dropDuplicates(["window", "notice"])

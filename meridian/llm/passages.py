@@ -4,7 +4,7 @@ All of it is DataFrame expressions. A passage that a window of a document resemb
 shingles (runs of five words) in common with it. So only shingles that occur in some
 passage are looked up, and each that is found sets a window of the passage's size where
 it lies as deep in the window as in the passage. Shingles that no passage has can't bring a window
-nearer to any; they count in its size only.
+nearer to any; they count in its size only. A passage of fewer words than a shingle is looked up among the runs of its own length.
 """
 
 from __future__ import annotations
@@ -17,20 +17,25 @@ from meridian.llm.storage import written
 SHINGLE_WORDS = 5
 
 
-def shingles(text: str, words: int = SHINGLE_WORDS) -> Column:
-    """Hashes of the runs of words in a text column, in order; none for a null or wordless text.
+def _words(text: str) -> str:
+    """SQL for the words of a text column: letters and digits without regard to case."""
+    return f"array_remove(split(lower(coalesce({text}, '')), '[^\\\\p{{L}}\\\\p{{N}}]+'), '')"
 
-    Words are letters and digits without regard to case; fewer words than a run are one run.
-    """
+
+def _shingles(text: str, lengths: list[int]) -> Column:
+    """For each length, the hashes of all runs of so many words in a text column, in order, as structs of words and hashes."""
+    each = [f"struct({n} as words, if(size(w) < {n}, cast(array() as array<bigint>), transform(sequence(0, size(w) - {n}), i -> xxhash64(slice(w, i + 1, {n})))) as hashes)" for n in lengths]
     # The outer transform gives the words a name, so that they are split once and not for each run.
-    return F.expr(f"""transform(array(array_remove(split(lower(coalesce({text}, '')), '[^\\\\p{{L}}\\\\p{{N}}]+'), '')),
-        w -> if(size(w) = 0, cast(array() as array<bigint>), transform(sequence(0, greatest(size(w) - {words}, 0)), i -> xxhash64(slice(w, i + 1, {words})))))[0]""")
+    return F.expr(f"transform(array({_words(text)}), w -> array({', '.join(each)}))[0]")
 
 
 def passage_shingles(passages: DataFrame, key: str) -> DataFrame:
-    """Each passage's key, its hashes and their number; passages without key or words can't be found and are left out."""
-    hashed = passages.where(F.col(key).isNotNull()).select(key, shingles("text").alias("own"))
-    return written(hashed.where(F.size("own") > 0).select(key, "own", F.size("own").alias("size")), "passages")
+    """Each passage's key, its hashes, their number and the words in each; passages without key or words can't be found and are left out."""
+    lengths = list(range(1, SHINGLE_WORDS + 1))
+    hashed = passages.where(F.col(key).isNotNull()).select(key, _shingles("text", lengths).alias("runs"))
+    # The longest runs that the passage has.
+    hashed = hashed.select(key, F.expr("try_element_at(filter(runs, r -> size(r.hashes) > 0), -1)").alias("own")).where("own is not null")
+    return written(hashed.select(key, F.col("own.hashes").alias("own"), F.size("own.hashes").alias("size"), "own.words"), "passages")
 
 
 def windows(docs: DataFrame, passages: DataFrame, least_share: float) -> DataFrame:
@@ -39,11 +44,12 @@ def windows(docs: DataFrame, passages: DataFrame, least_share: float) -> DataFra
     Returns doc_id, start (in words), size (of the passage), length (shingles that the window
     has there, less at a document's end) and known (hashes of its passage shingles).
     """
-    places = written(passages.select("size", F.posexplode("own").alias("depth", "hash")).distinct(), "places")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), shingles("text").alias("all"))
-    found = texts.select("doc_id", "text_key", F.size("all").alias("total"), F.posexplode("all").alias("at", "hash")).join(places, "hash")
+    lengths = sorted(r["words"] for r in passages.select("words").distinct().collect()) or [SHINGLE_WORDS]
+    places = written(passages.select("words", "size", F.posexplode("own").alias("depth", "hash")).distinct(), "places")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.inline(_shingles("text", lengths)).alias("words", "all"))
+    found = texts.select("doc_id", "text_key", "words", F.size("all").alias("total"), F.posexplode("all").alias("at", "hash")).join(places, ["words", "hash"])
     # Grouped by document, so that a group is never larger than its text.
-    by_text = found.groupBy("doc_id", "text_key", "total").agg(
+    by_text = found.groupBy("doc_id", "text_key", "words", "total").agg(
         F.array_sort(F.collect_set(F.struct("at", "hash"))).alias("hits"),
         F.collect_set(F.struct("size", (F.col("at") - F.col("depth")).alias("start"))).alias("windows"),
     )

@@ -269,6 +269,16 @@ def test_licenses(docs, empty):
     assert licensed(empty).count() == 0
 
 
+def test_short_passages_inside_longer_texts(spark):
+    """Made-up texts that hold a notice and an item of fewer words than a shingle."""
+    rows = [(1, f"{sentence(8, 30)}\n(c) Example. All rights reserved.\n{sentence(9, 30)}"), (2, "all rights"), (3, "All Rights Reserved"), (4, "all your rights reserved")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r["doc_id"], r["license"], r["start"]) for r in licensed(texts).collect()) == [(1, "LicenseRef-All-Rights-Reserved", 32), (3, "LicenseRef-All-Rights-Reserved", 0)]
+    items = spark.createDataFrame([(1, "example all rights reserved"), (2, "rights")], "item_id long, text string")
+    found = sorted((r["doc_id"], r["item_id"], r["similarity"], r["start"]) for r in contaminated(texts, items).collect())
+    assert found == [(1, 1, 1.0, 31), (1, 2, 1.0, 33), (2, 2, 1.0, 1), (3, 2, 1.0, 1), (4, 2, 1.0, 2)]
+
+
 def test_secrets(docs, empty):
     found = by_id(secrets(docs))
     text = TEXTS[11]
