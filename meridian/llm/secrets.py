@@ -1,9 +1,10 @@
 """Secrets in documents, told apart by who else has them.
 
 Patterns find candidates and their places. What a pattern can't tell is whether a value is a
-credential or an example that everybody copies; how many owners have it can. Hashes of
-all candidates are counted over the whole corpus by distinct repository and owner. A long
-mixed value outside the well-known forms is reported only if a single owner has it.
+credential or an example that everybody copies; how many owners and repositories have it can. Hashes of
+all candidates are counted over the whole corpus by distinct repository and owner, where equal or
+nearly equal texts count once: a copied document says nothing about the values in it. A long
+mixed value outside the well-known forms is reported only if it isn't widely copied.
 All of it is DataFrame expressions.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meridian.llm.line_dedup import repeated_lines
 from meridian.llm.storage import written
 
 # Kind, pattern, the group that has the value, and its least length in characters.
@@ -21,7 +23,9 @@ KINDS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 OWNED = ("owned", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}", 0, 20)
-MOST_OWNERS = 1
+# A team may use a credential in several places; what more have in texts of their own is widely copied.
+MOST_OWNERS = 4
+MOST_REPOSITORIES = 9
 
 _SPAN = "struct<start:int,end:int,kind:int,value:bigint>"
 
@@ -51,12 +55,29 @@ def _listed(column: str) -> Column:
     return F.expr(f"array_join(transform(array_sort(transform({column}, x -> struct(x.start, x.kind, x.end))), x -> concat_ws(':', array({names})[x.kind], x.start, x.end)), ',')")
 
 
-def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = MOST_OWNERS) -> DataFrame:
+def _spread(each: DataFrame, texts: DataFrame) -> DataFrame:
+    """How many owners and repositories have each value, with equal and nearly equal texts counted once.
+
+    Only texts that share a value with another text are compared, each as a single line.
+    """
+    places = written(each.groupBy("value", "text_key").agg(F.min(F.struct("owner", "repository")).alias("first")), "values")
+    shared = places.groupBy("value").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low != high").select("value")
+    wanted = places.join(shared, "value", "left_semi").select("text_key").distinct()
+    lines = texts.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key").select(F.col("text_key").alias("doc_id"), F.translate("text", "\n", " ").alias("text"))
+    copies = repeated_lines(lines).select(F.col("doc_id").alias("text_key"), F.col("keep_doc_id").alias("original")).where("text_key != original").distinct()
+    once = places.join(copies, "text_key", "left").groupBy("value", F.coalesce("original", "text_key").alias("original")).agg(F.min("first").alias("first"))
+    by_owner = once.select("value", "first.owner", "first.repository").distinct()
+    owners = by_owner.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
+    repositories = by_owner.groupBy("value").agg(F.count("*").alias("repositories"))
+    return owners.join(repositories, "value")
+
+
+def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
     """Find secrets in every row of ``docs``.
 
     Returns doc_id, the number of spans of each well-known form (n_assign, n_access, n_hex), the
-    SHA-256 of their list, the list of all spans, and how many of the row's values a single owner has
-    (n_live) and how many more owners share (n_copied). Spans are kind:start:end in characters.
+    SHA-256 of their list, the list of all spans, and how many of the row's values few have (n_live) and how
+    many are widely copied (n_copied): by more than ``most_owners`` or in more than ``most_repositories``. Spans are kind:start:end in characters.
     A null text is an empty one, a null owner or repository counts as one more, and
     repeated rows are reported each. Other columns are ignored.
     """
@@ -64,19 +85,18 @@ def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
     base = [spans("text", k, pattern, group, least).alias(name) for k, (name, pattern, group, least) in enumerate(KINDS)]
     name, pattern, group, least = OWNED
     mixed = "x.own rlike '[0-9]' and x.own rlike '[a-z]' and x.own rlike '[A-Z]'"
-    found = texts.select("doc_id", "owner", "repository", F.monotonically_increasing_id().alias("row"), *base, spans("text", len(KINDS), pattern, group, least, mixed).alias(name))
+    found = texts.select("doc_id", "owner", "repository", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), *base, spans("text", len(KINDS), pattern, group, least, mixed).alias(name))
     bare = f"array<{_SPAN}>"
     dropped = "transform({0}, x -> struct(x.start, x.end, x.kind, x.value))"
     rows = written(
-        found.select("doc_id", "owner", "repository", "row", *[F.size(k[0]).alias(f"n_{k[0]}") for k in KINDS], F.expr(dropped.format("concat(assign, access, hex)")).cast(bare).alias("base"), F.expr(dropped.format("owned")).cast(bare).alias("owned")),
+        found.select("doc_id", "owner", "repository", "text_key", "row", *[F.size(k[0]).alias(f"n_{k[0]}") for k in KINDS], F.expr(dropped.format("concat(assign, access, hex)")).cast(bare).alias("base"), F.expr(dropped.format("owned")).cast(bare).alias("owned")),
         "secrets",
     )
     rows = rows.withColumn("owned", F.expr("filter(owned, o -> not exists(base, b -> b.start < o.end and o.start < b.end))"))
 
-    each = rows.where("size(base) + size(owned) > 0").select("row", "owner", "repository", F.explode(F.concat("base", "owned")).alias("span")).withColumn("value", F.col("span.value"))
-    by_owner = each.select("value", "owner", "repository").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-    spread = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = each.join(spread, "value").withColumn("live", F.col("owners") <= most_owners)
+    each = rows.where("size(base) + size(owned) > 0").select("row", "owner", "repository", "text_key", F.explode(F.concat("base", "owned")).alias("span")).withColumn("value", F.col("span.value"))
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    judged = each.join(written(_spread(each, texts), "values"), "value").withColumn("live", live)
     extra = judged.groupBy("row").agg(
         F.collect_list(F.when(F.col("live") & (F.col("span.kind") == len(KINDS)), F.col("span"))).alias("more"),
         F.count_if("live").alias("n_live"),

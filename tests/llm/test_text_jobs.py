@@ -291,10 +291,21 @@ def test_secrets(docs, empty):
 
 
 def test_values_of_several_owners_are_examples(spark):
-    """A made-up mixed value is reported for its only owner and not where owners share it."""
+    """A made-up mixed value is reported for its only owner and not where many share it in texts of their own."""
     own, shared = "Zx81kLm92QpR47tYv65WsE", "Ab12Cd34Ef56Gh78Ij90Kl"
-    docs = spark.createDataFrame([(1, f"key {own} x", "a"), (2, f"key {shared}", "a"), (3, f"key {shared}", "b")], "doc_id long, text string, source string")
-    assert {k: (r["spans"], r["n_live"], r["n_copied"]) for k, r in by_id(secrets(docs)).items()} == {1: ("owned:4:26", 1, 0), 2: ("", 0, 1), 3: ("", 0, 1)}
+    rows = [(1, f"key {own} x", "a"), *[(k, f"key {shared} {sentence(k, 20)}", f"s{k}") for k in range(2, 8)]]
+    found = by_id(secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert {k: (r["spans"], r["n_live"], r["n_copied"]) for k, r in found.items()} == {1: ("owned:4:26", 1, 0)} | {k: ("", 0, 1) for k in range(2, 8)}
+
+
+def test_copied_documents_do_not_make_their_values_examples(spark):
+    """Made-up values: one in copies of a document under many owners, one in many different documents of one owner."""
+    own, shared = "Zx81kLm92QpR47tYv65WsE", "Ab12Cd34Ef56Gh78Ij90Kl"
+    copies = [(k, f"key {own} {sentence(1, 60)}{' copied' * (k % 2)}", f"s{k}") for k in range(12)]
+    examples = [(k, f"key {shared} {sentence(k, 20)}", "hot") for k in range(20, 32)]
+    found = by_id(secrets(spark.createDataFrame(copies + examples, "doc_id long, text string, source string")))
+    assert {(r["spans"], r["n_live"], r["n_copied"]) for k, r in found.items() if k < 12} == {("owned:4:26", 1, 0)}
+    assert {(r["spans"], r["n_live"], r["n_copied"]) for k, r in found.items() if k >= 20} == {("", 0, 1)}
 
 
 def test_repeated_lines(docs, empty, spark):
