@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meridian.llm.decontamination import contaminated
 from meridian.llm.exact_dedup import exact_duplicates
+from meridian.llm.fill_in_middle import fill_in_middle_digests
 from meridian.llm.licenses import licensed
 from meridian.llm.line_dedup import repeated_lines
 from meridian.llm.line_quality import document_quality
 from meridian.llm.near_dedup import near_duplicates
 from meridian.llm.packing import pack_texts
 from meridian.llm.secrets import secrets
+from meridian.llm.simhash import near_duplicates_by_fingerprint
 from meridian.llm.storage import documents
 from meridian.llm.suffix_dedup import repeated_passages
 from meridian.llm.token_files import token_file_round_trip
@@ -72,3 +74,13 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of documents without passages that earlier ones have."""
     return repeated_passages(documents(spark, folder))
+
+
+def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose fingerprints of runs of three words differ in three bits at most."""
+    return near_duplicates_by_fingerprint(documents(spark, folder))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents rearranged so that their middle comes last, as digests of the new and the restored text."""
+    return fill_in_middle_digests(documents(spark, folder))
