@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from meridian.functions.grid import CITY_GRID, CITY_GRID_FINE, Grid, grid_cell, grid_cell_xy, route_key
 from meridian.functions.trips import (TIME_FORMAT, TIME_PATTERN, TRIP_COLUMNS, TRIP_FIELDS, finite, parse_trips,
@@ -20,7 +20,9 @@ from meridian.operators.heavy_hitters import heavy_hitters
 from meridian.session import work_path
 from meridian.sources import broker
 from meridian.sources.files import write_table
+from meridian.sources.landed_log import land_log, log_stream
 from meridian.streaming import routes
+from meridian.streaming.final_counts import FinalCounts
 
 TOPIC = "trips"
 
@@ -266,6 +268,33 @@ def append_counts(spark: SparkSession, records: DataFrame, segments: int) -> Dat
     return spark.read.parquet(out)
 
 
+def route_window_counts_append_final(spark: SparkSession, folder: str, hours: int = 72) -> DataFrame:
+    """Route window counts without late trips, each window given out once it is closed or the feed ends.
+
+    A trip is late for a window that ends before the watermark of the hour in which its
+    record arrived: the latest drop-off of the hours before, less 30 minutes.
+    """
+    return final_counts(spark, _feed(spark, folder), hours)
+
+
+def _arrival_hour():
+    """Hours since 1970 at a record's arrival; records without that time come first."""
+    return F.coalesce(F.floor(F.unix_timestamp("timestamp") / 3600), F.lit(0))
+
+
+def final_counts(spark: SparkSession, records: DataFrame, hours: int) -> DataFrame:
+    """Final counts of ``records``, streamed in the order of arrival, at most ``hours`` hours a batch."""
+    path = work_path(spark, "route_window_counts_append_final")
+    log = land_log(records.withColumn("hour", _arrival_hour()), path + "_log", "hour")
+    schema = StructType(broker.FEED_SCHEMA.fields + [StructField("hour", LongType())])
+    stream = log_stream(spark, log, schema, "hour", step=hours, checkpoint=path + "_checkpoint")
+    trips = parse_trips(broker.decode(stream), keep=("timestamp",), with_field_count=True).where(valid_trip())
+    trips = with_routes(trips).select(_arrival_hour().alias("hour"), "dropoff_datetime", "route")
+    counts = FinalCounts(path, "hour", "dropoff_datetime", "route")
+    routes.run_until_drained(routes.snapshot_sink(trips, counts, path + "_checkpoint", mode="append", trigger="0 seconds"))
+    return counts.finished(spark)
+
+
 def route_counts_restart(spark: SparkSession, folder: str, segments: int = 6, stop_after: int = 3) -> DataFrame:
     """Route window counts from a stream stopped part-way and restarted on its checkpoint.
 

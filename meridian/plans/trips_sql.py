@@ -20,9 +20,9 @@ def _field(i: int, name: str, dtype: str) -> str:
 _FIELDS = ",\n  ".join(_field(i, n, t) for i, (n, t) in enumerate(TRIP_FIELDS))
 
 # Every record with its 17 typed fields, field count and raw drop-off text.
-PARSED_SQL = f"""SELECT partition, "offset", value, len(parts) AS n_fields, parts[4] AS dropoff_text,
+PARSED_SQL = f"""SELECT partition, "offset", timestamp, value, len(parts) AS n_fields, parts[4] AS dropoff_text,
   {_FIELDS}
-FROM (SELECT partition, "offset", value, string_split(coalesce(decode(value), ''), ',') AS parts
+FROM (SELECT partition, "offset", timestamp, value, string_split(coalesce(decode(value), ''), ',') AS parts
       FROM trip_feed WHERE topic = 'trips')"""
 
 _VALID = f"""n_fields >= 17 AND regexp_full_match(dropoff_text, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
@@ -47,7 +47,7 @@ def _cell(lon: str, lat: str, factor: int = 1) -> str:
 def _routes(factor: int = 1, source: str = VALID_SQL) -> str:
     p = _cell("pickup_longitude", "pickup_latitude", factor)
     d = _cell("dropoff_longitude", "dropoff_latitude", factor)
-    return f"""SELECT "offset", value, dropoff_datetime, {p} AS pickup_cell, {d} AS dropoff_cell,
+    return f"""SELECT "offset", timestamp, value, dropoff_datetime, {p} AS pickup_cell, {d} AS dropoff_cell,
   {p} || '/' || {d} AS route FROM ({source})"""
 
 
@@ -77,6 +77,15 @@ FROM ({VALID_SQL})"""
 
 ROUTE_WINDOW_COUNTS_SQL = _window_counts(_routes())
 
+# Records arrive hour by hour; trips are late for windows that end before the latest earlier drop-off less 30 minutes.
+ROUTE_WINDOW_COUNTS_WITHOUT_LATE_SQL = f"""WITH r AS (SELECT *, floor(epoch(timestamp) / 3600) AS hour FROM ({_routes()})),
+h AS (SELECT hour, max(max(dropoff_datetime)) OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM r GROUP BY hour),
+w AS (SELECT route, hour, make_timestamp(CAST(floor(epoch_us(dropoff_datetime) / 600000000) * 600000000 - k * 600000000 AS BIGINT)) AS s
+      FROM r, (SELECT unnest([0, 1, 2]) AS k))
+SELECT s AS window_start, s + INTERVAL 30 MINUTE AS window_end, route, CAST(count(*) AS BIGINT) AS count
+FROM w JOIN h USING (hour) WHERE latest IS NULL OR s + INTERVAL 30 MINUTE > latest - INTERVAL 30 MINUTE GROUP BY s, route"""
+
 ROUTE_WINDOW_COUNTS_DEDUP_SQL = _window_counts(
     f"SELECT * FROM ({_routes()}) QUALIFY row_number() OVER (PARTITION BY value ORDER BY \"offset\") = 1")
 

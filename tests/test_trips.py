@@ -16,6 +16,7 @@ CASES = [
     ("trip_cells_xy", trips.trip_cells_xy, trips_sql.TRIP_CELLS_XY_SQL),
     ("route_window_counts", trips.route_window_counts, trips_sql.ROUTE_WINDOW_COUNTS_SQL),
     ("route_window_counts_dedup", trips.route_window_counts_dedup, trips_sql.ROUTE_WINDOW_COUNTS_DEDUP_SQL),
+    ("route_window_counts_append_final", trips.route_window_counts_append_final, trips_sql.ROUTE_WINDOW_COUNTS_WITHOUT_LATE_SQL),
     ("frequent_routes", trips.frequent_routes, trips_sql.FREQUENT_ROUTES_SQL),
     ("frequent_routes_fine", trips.frequent_routes_fine, trips_sql.FREQUENT_ROUTES_FINE_SQL),
     ("frequent_routes_from_offset", trips.frequent_routes_from_offset, trips_sql.FREQUENT_ROUTES_FROM_OFFSET_SQL),
@@ -68,6 +69,20 @@ def test_append_mode_drops_the_late_trip_only(spark):
     assert counts == {"02:40": 1, "02:50": 1, "03:00": 1, "03:30": 1, "03:40": 3, "03:50": 3, "04:00": 2}
 
 
+@pytest.mark.parametrize("hours", [1, 2, 100])
+def test_final_counts_lose_late_trips_only(spark, hours):
+    """Made-up trips by hour of arrival. After the first hour the watermark is at 03:30, after the second at 04:30."""
+    arrivals = [("03:00:00", 3), ("04:00:00", 3), ("01:00:00", 4), ("03:10:00", 4), ("05:00:00", 4), ("04:20:00", 6), ("04:10:00", 6)]
+    feed = feed_of(spark, [GOOD.format(t) for t, _ in arrivals])
+    arrived = F.element_at(F.array(*[F.lit(h) for _, h in arrivals]), (F.col("offset") + 1).cast("int"))
+    feed = feed.withColumn("timestamp", F.timestamp_seconds(1357516800 + 3600 * arrived))
+    rows = trips.final_counts(spark, feed, hours).collect()
+    counts = {r.window_start.strftime("%H:%M"): r["count"] for r in rows}
+    assert len(rows) == len(counts) and counts == {
+        "02:40": 1, "02:50": 1, "03:00": 1, "03:10": 1, "03:40": 1, "03:50": 1, "04:00": 1, "04:10": 2,
+        "04:20": 1, "04:40": 1, "04:50": 1, "05:00": 1}
+
+
 def test_ranking_resumes_where_an_earlier_run_stopped(spark, tmp_path):
     lines = [GOOD.format(t) for t in ("03:00:00", "03:05:00", "03:10:00", "04:00:00")]
     feed, inbox = feed_of(spark, lines), str(tmp_path / "trip_feed.parquet")
