@@ -52,17 +52,6 @@ def month_end_snapshot(df: DataFrame, keys: Sequence[str], date: str, value: str
     )
 
 
-def daily_increase(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str = "increase") -> DataFrame:
-    """Forward difference of a running total over its observed (non-NULL) days.
-
-    Day d gets total(next observed day) - total(d); the last observed day has no
-    row and negative corrections are kept.
-    """
-    w = series_window(keys, order)
-    observed = df.where(F.col(value).isNotNull())
-    return observed.withColumn(out, F.lead(F.col(value)).over(w) - F.col(value)).where(F.col(out).isNotNull())
-
-
 def step_increase(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str = "increase") -> DataFrame:
     """Value minus the previous row's value in each series; the first row keeps its value."""
     w = series_window(keys, order)

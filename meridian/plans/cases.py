@@ -23,7 +23,7 @@ from meridian.operators.hulls import convex_hull_by_group
 from meridian.operators.tables import join_null_safe, minmax_by_group, pivot_report
 from meridian.session import work_path
 from meridian.sources.files import csv_sink, read_table, write_table
-from meridian.sources.panel import PANEL_ID_COLUMNS, csv_panel, day_columns, distinct_locations, explode_days, pack_days
+from meridian.sources.panel import PANEL_ID_COLUMNS, csv_panel, day_columns, distinct_locations, explode_days, explode_increases, increase_slope, pack_days
 
 LOC = ["province", "country"]
 WEEK_ORIGIN = dt.date(2020, 1, 22)
@@ -42,12 +42,11 @@ def locations(panel: DataFrame) -> DataFrame:
     return dedup.withColumnsRenamed({"province_state": "province", "country_region": "country"})
 
 
-def long_panel(panel: DataFrame, with_continent: bool = False) -> DataFrame:
-    """One row per distinct location and day; NULL cells stay as NULL rows.
+def packed_panel(panel: DataFrame, with_continent: bool = False) -> tuple[DataFrame, list[str], list[dt.date]]:
+    """One row per distinct location, with all its days in one array; also the id columns and the days' dates.
 
-    The day columns are packed into one array before the repeated rows are
-    collapsed, so that shuffle moves one array per row and its aggregate keeps three
-    values, not hundreds of columns.
+    The day columns are packed before the repeated rows are collapsed, so that shuffle moves
+    one array per row and its aggregate keeps three values, not hundreds of columns.
     """
     packed, dates = pack_days(panel, PANEL_ID_COLUMNS)
     locs = distinct_locations(packed, ["province_state", "country_region"]).withColumnsRenamed(
@@ -57,7 +56,17 @@ def long_panel(panel: DataFrame, with_continent: bool = False) -> DataFrame:
         # Labelled once per location, before the explode multiplies rows by the days.
         locs = locs.withColumn("continent", continent_of("lat", "lon"))
         ids = ids + ["continent"]
-    return explode_days(locs, ids, dates)
+    return locs, ids, dates
+
+
+def packed_dates(panel: DataFrame) -> list[dt.date]:
+    """The dates of the positions in a packed panel's arrays."""
+    return [d for _, d in day_columns(panel, PANEL_ID_COLUMNS)]
+
+
+def long_panel(panel: DataFrame, with_continent: bool = False) -> DataFrame:
+    """One row per distinct location and day; NULL cells stay as NULL rows."""
+    return explode_days(*packed_panel(panel, with_continent))
 
 
 def first_month(panel: DataFrame) -> dt.date:
@@ -77,7 +86,7 @@ def case_panel_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_increases(panel: DataFrame, with_continent: bool = False) -> DataFrame:
     """Forward daily increase of every location over its observed days."""
-    return series.daily_increase(long_panel(panel, with_continent), LOC, "date", "cumulative", "increase")
+    return explode_increases(*packed_panel(panel, with_continent))
 
 
 def country_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,24 +102,12 @@ def location_daily_increase(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def location_slopes(panel: DataFrame) -> DataFrame:
-    """Per location: n daily increases and the least-squares slope against position.
+    """Per location: n daily increases and their least-squares slope against position, beside the packed days.
 
-    Every location gets a row, even with no increase. Observed days are ordered
-    first, so the lead of the last observed day is a NULL cell (or nothing) and its
-    increase is NULL; positions of the increases are then 0..n-1.
+    Every location gets a row, even with no increase.
     """
-    long = long_panel(panel)
-    w = Window.partitionBy("province", "country").orderBy(F.col("cumulative").isNull(), F.col("date"))
-    staged = long.withColumns({
-        "increase": F.when(F.col("cumulative").isNotNull(), F.lead("cumulative").over(w) - F.col("cumulative")),
-        "position": (F.row_number().over(w) - 1).cast("double"),
-    })
-    return staged.groupBy("province", "country").agg(
-        F.first("lat").alias("lat"),
-        F.first("lon").alias("lon"),
-        F.count("increase").alias("n"),
-        F.regr_slope(F.col("increase").cast("double"), F.col("position")).alias("__slope"),
-    ).withColumn("slope", F.when(F.col("n") >= 2, F.col("__slope"))).drop("__slope")
+    n, slope = increase_slope()
+    return packed_panel(panel)[0].withColumns({"n": n, "slope": slope})
 
 
 def location_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,18 +163,12 @@ def _continent_weekly(increases: DataFrame) -> DataFrame:
 def continent_weekly_stats(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """Weekly continent statistics of the summed daily increases of the k steepest locations.
 
-    The top-k table has at most k rows, so it is broadcast to the increases; the
-    continent lookup runs on those k rows only.
+    The panel is read once: the k chosen rows bring their days along, and only these are
+    labelled and laid out by day.
     """
     panel = load_panel(spark, folder)
-    top = top_trending(panel, k).select(*LOC, continent_of("lat", "lon").alias("continent"))
-    inc = location_increases(panel)
-    chosen = inc.join(
-        F.broadcast(top),
-        inc["province"].eqNullSafe(top["province"]) & (inc["country"] == top["country"]),
-        "inner",
-    ).select(top["continent"], inc["date"], inc["increase"])
-    return _continent_weekly(chosen)
+    top = top_trending(panel, k).withColumn("continent", continent_of("lat", "lon"))
+    return _continent_weekly(explode_increases(top, ["continent"], packed_dates(panel)))
 
 
 def continent_weekly_stats_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,7 +380,7 @@ def monthly_clusters_frame(panel: DataFrame, top: int = 50, k: int = 4, max_iter
         "month", (F.array_position(picks, F.col("number")) - 1).cast("int").alias("idx"),
         F.col("normalized").alias("centroid"),
     )
-    return kmeans_1d(points, ["month"], "normalized", seeds, pseudo_count=1, max_iter=max_iter, stop="mean")
+    return kmeans_1d(points, ["month"], "normalized", seeds, pseudo_count=1, max_iter=max_iter, stop="mean", most_values=top)
 
 
 def monthly_clusters(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:

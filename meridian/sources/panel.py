@@ -77,12 +77,42 @@ def explode_days(packed_df: DataFrame, id_cols: list[str], dates: list[dt.date],
     usual case), otherwise a lookup into a literal array of the dates.
     """
     exploded = packed_df.select(*[F.col(c) for c in id_cols], F.posexplode(F.col(packed)).alias("__pos", value_name))
+    return exploded.select(*[F.col(c) for c in id_cols], _date_at("__pos", dates).alias(date_name), F.col(value_name))
+
+
+def _date_at(position: str, dates: list[dt.date]) -> Column:
     first = dates[0]
     if all((d - first).days == i for i, d in enumerate(dates)):
-        date_col = F.date_add(F.lit(first), F.col("__pos"))
-    else:
-        date_col = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("__pos") + 1)
-    return exploded.select(*[F.col(c) for c in id_cols], date_col.alias(date_name), F.col(value_name))
+        return F.date_add(F.lit(first), F.col(position))
+    return F.element_at(F.array(*[F.lit(d) for d in dates]), F.col(position) + 1)
+
+
+def explode_increases(packed_df: DataFrame, id_cols: list[str], dates: list[dt.date], packed: str = "__days") -> DataFrame:
+    """``(ids..., date, increase)``: the next observed value less this one, for every observed day but the last.
+
+    The differences are taken inside each row's array, so that nothing is sorted or shuffled.
+    """
+    seen = F.filter(F.transform(packed, lambda v, i: F.struct(i.alias("pos"), v.alias("value"))), lambda s: s["value"].isNotNull())
+    staged = packed_df.select(*id_cols, seen.alias("__seen"))
+    steps = F.expr("transform(slice(__seen, 2, size(__seen)), (s, i) -> struct(__seen[i].pos as __pos, s.value - __seen[i].value as increase))")
+    return staged.select(*id_cols, F.inline(steps)).select(*id_cols, _date_at("__pos", dates).alias("date"), "increase")
+
+
+def increase_slope(packed: str = "__days") -> tuple[Column, Column]:
+    """The number n of a row's increases, and their least-squares slope against their position (NULL for n < 2).
+
+    The increases are differences of successive observed values o(0) ... o(n), so that most of
+    the sum over them cancels out and the slope is
+    6 ((n - 1) (o(n) + o(0)) - 2 (o(1) + ... + o(n - 1))) / (n (n^2 - 1)), in whole numbers but for the division.
+    """
+    exact = "decimal(38,0)"
+    seen = F.filter(packed, lambda v: v.isNotNull())
+    n = F.greatest(F.size(seen) - 1, F.lit(0)).cast("bigint")
+    ends = F.get(seen, F.lit(0)).cast(exact) + F.get(seen, F.size(seen) - 1)
+    total = F.aggregate(seen, F.lit(0).cast(exact), lambda a, v: (a + v).cast(exact))
+    count = F.greatest(n, F.lit(2)).cast("double")
+    top = ((n - 1) * ends - 2 * (total - ends)).cast("double")
+    return n, F.when(n >= 2, 6 * top / (count * (count * count - 1)))
 
 
 def unpivot_dates(
