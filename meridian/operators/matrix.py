@@ -5,11 +5,11 @@ Two strategies:
 * ``matmul_broadcast`` for a right operand of checked, bounded size: every task
   gets all of B and multiplies its slice of A's entries; the products are summed
   per output cell by a built-in aggregate (combined map-side).
-* ``matmul_blocked`` when neither side fits on one worker: both are cut into
-  square tiles, each A tile (I, K) is replicated to every output tile column J and
-  each B tile (K, J) to every output tile row I, so tiles meet in a one-to-one join
-  on (I, J, K); tile pairs are multiplied with NumPy over Arrow and the partial
-  products summed per cell. No task ever holds more than two tiles.
+* ``matmul_blocked`` when neither side fits on one worker: both are cut into square
+  tiles, each kept as the places and values of its entries. The tiles that an output tile
+  needs are brought to one task in the order of the inner index, multiplied pair by pair and
+  added up there, so that no partial products are shuffled. A task holds one output tile and
+  one tile of A at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,35 +37,38 @@ def matmul_broadcast(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def _tiles(m: DataFrame, block: int, row: str, col: str) -> DataFrame:
-    """Group entries into block x block tiles: local row, column and value arrays per tile."""
+    """Group entries into block x block tiles: where in the tile each entry lies, row by row, and its value."""
+    place = (F.col("i") % block * block + F.col("j") % block).cast("int").alias("place")
     return m.where(F.col("v") != 0).groupBy(
         F.floor(F.col("i") / block).cast("bigint").alias(row),
         F.floor(F.col("j") / block).cast("bigint").alias(col),
-    ).agg(
-        F.collect_list(F.struct((F.col("i") % block).cast("int").alias("r"), (F.col("j") % block).cast("int").alias("c"),
-                                F.col("v").alias("v"))).alias("cells"))
-
-
-def _multiply_tiles(block: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            outs = []
-            for row in pdf.itertuples(index=False):
-                ta = np.zeros((block, block))
-                tb = np.zeros((block, block))
-                for cell in row.a_cells:
-                    ta[cell["r"], cell["c"]] = cell["v"]
-                for cell in row.b_cells:
-                    tb[cell["r"], cell["c"]] = cell["v"]
-                tc = ta @ tb
-                r, c = np.nonzero(tc)
-                if len(r):
-                    outs.append(pd.DataFrame({"i": row.I * block + r, "j": row.J * block + c, "v": tc[r, c]}))
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-            else:
-                yield pd.DataFrame({"i": pd.Series([], dtype="int64"), "j": pd.Series([], dtype="int64"),
-                                    "v": pd.Series([], dtype="float64")})
+    ).agg(F.collect_list(F.struct(place, "v")).alias("cells")).select(row, col, "cells.place", "cells.v")
+
+
+def _output_tiles(block: int):
+    """Add up the products of tiles that come sorted by output tile, inner index and operand (A first)."""
+
+    def entries(tile: tuple[int, int], total: np.ndarray) -> pa.RecordBatch:
+        r, c = np.nonzero(total)
+        return pa.RecordBatch.from_arrays([pa.array(tile[0] * block + r), pa.array(tile[1] * block + c), pa.array(total[r, c])], ["i", "j", "v"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total, left, left_k = None, None, None, None
+        for batch in batches:
+            places, values = batch.column("place"), batch.column("v")
+            for n, (i, j, k, second) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("I", "J", "K", "second")))):
+                tile = np.bincount(places[n].values.to_numpy(), values[n].values.to_numpy(), block * block).reshape(block, block)
+                if (i, j) != current:
+                    if total is not None:
+                        yield entries(current, total)
+                    current, total, left_k = (i, j), None, None
+                if not second:
+                    left, left_k = tile, k
+                elif k == left_k:
+                    total = left @ tile if total is None else total + left @ tile
+        if total is not None:
+            yield entries(current, total)
+
     return run
 
 
@@ -73,18 +76,20 @@ def matmul_blocked(a: DataFrame, b: DataFrame, block: int = 100) -> DataFrame:
     """C = A x B on square tiles of side ``block``; nonzero results only.
 
     Any block size works: edge tiles are simply partly empty. The number of tile
-    rows of A and tile columns of B come from one small aggregate each.
+    rows of A and tile columns of B come from one small aggregate each. Each tile is sent
+    once to every output tile of its row (A) or column (B): the larger the tiles, the less is sent.
     """
     n_i = _tile_count(a, "i", block)
     n_j = _tile_count(b, "j", block)
-    ta = _tiles(a, block, "I", "K").select("I", "K", F.col("cells").alias("a_cells"))
-    tb = _tiles(b, block, "K", "J").select("K", "J", F.col("cells").alias("b_cells"))
-    ta = ta.withColumn("J", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(n_j - 1, 0)).cast("bigint"))))
-    tb = tb.withColumn("I", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(n_i - 1, 0)).cast("bigint"))))
-    pairs = ta.join(tb, ["I", "J", "K"])
-    partial = pairs.mapInPandas(_multiply_tiles(block), OUT_SCHEMA)
-    summed = partial.groupBy("i", "j").agg(F.sum("v").alias("v"))
-    return summed.where(F.col("v") != 0).select("i", "j", "v")
+
+    def for_all(n: int):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(n - 1, 0)).cast("bigint")))
+
+    columns = ["I", "J", "K", "second", "place", "v"]
+    left = _tiles(a, block, "I", "K").withColumns({"J": for_all(n_j), "second": F.lit(False)})
+    right = _tiles(b, block, "K", "J").withColumns({"I": for_all(n_i), "second": F.lit(True)})
+    met = left.select(columns).unionAll(right.select(columns)).repartition("I", "J").sortWithinPartitions("I", "J", "K", "second")
+    return met.mapInArrow(_output_tiles(block), OUT_SCHEMA)
 
 
 def _tile_count(m: DataFrame, col: str, block: int) -> int:

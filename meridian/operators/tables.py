@@ -1,22 +1,14 @@
-"""Table-level operators: projection, reshaping, filters, null-safe alignment, profiling."""
+"""Table-level operators: reshaping, null-safe joins, profiling, normalising and ranking."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-
-def project_rename(df: DataFrame, columns: Sequence[str] | None = None,
-                   mapping: Mapping[str, str] | None = None) -> DataFrame:
-    """Select (and order) ``columns``, then rename per ``mapping``."""
-    if columns is not None:
-        df = df.select(*[F.col(f"`{c}`") for c in columns])
-    if mapping:
-        df = df.withColumnsRenamed(dict(mapping))
-    return df
+from meridian.session import work_path
 
 
 def pivot_report(df: DataFrame, index: str, column: str, value: str, labels: Sequence | None = None) -> DataFrame:
@@ -29,28 +21,6 @@ def pivot_report(df: DataFrame, index: str, column: str, value: str, labels: Seq
     return pivoted.agg(F.first(F.col(value), ignorenulls=True)).orderBy(index)
 
 
-def filter_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """Keep rows whose ``column`` is one of ``values`` (exact match, duplicates ignored)."""
-    return df.where(F.col(column).isin(list(dict.fromkeys(values))))
-
-
-def recode_values(df: DataFrame, column: str, mapping: Mapping) -> DataFrame:
-    """Replace exact values of ``column`` per ``mapping`` before any grouping."""
-    expr: Column = F.col(column)
-    branches = None
-    for src, dst in mapping.items():
-        branches = (F.when(F.col(column) == F.lit(src), F.lit(dst)) if branches is None
-                    else branches.when(F.col(column) == F.lit(src), F.lit(dst)))
-    if branches is not None:
-        expr = branches.otherwise(F.col(column))
-    return df.withColumn(column, expr)
-
-
-def drop_null_rows(df: DataFrame, how: str = "any", subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows that are all NULL (``how="all"``) or have any NULL (``how="any"``)."""
-    return df.na.drop(how=how, subset=list(subset) if subset else None)
-
-
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
@@ -59,13 +29,6 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return cond
 
 
-def align_inner(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put measures of the same entity side by side; NULL keys match NULL keys."""
-    joined = left.join(right, _null_safe_on(left, right, keys), "inner")
-    others = [left[c] for c in left.columns if c not in keys] + [right[c] for c in right.columns if c not in keys]
-    return joined.select(*[left[k].alias(k) for k in keys], *others)
-
-
 def align_full(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full outer null-safe join on ``keys``, keeping unmatched rows from both sides."""
     joined = left.join(right, _null_safe_on(left, right, keys), "full_outer")
@@ -147,3 +110,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         for k in keys:
             joined = joined.withColumn(k, F.coalesce(F.col(k), F.col(f"__r_{k}")))
     return joined.drop(*[f"__r_{k}" for k in keys])
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Number all rows from 1 in ``order``, without bringing them to one task.
+
+    The rows are dealt out by ranges of the order and sorted in each. A row's number is its
+    place in its range plus the rows of the ranges before, of which there is one count each.
+    The sorted rows are written once, so that both are taken from the same ranges.
+    """
+    spark, order = df.sparkSession, list(order)
+    spread = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The upper bits of this id name the range, the lower 33 count the rows in it.
+    path = work_path(spark, "ranked")
+    spread.withColumn("__id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("__range", F.shiftright("__id", 33))
+    counts = rows.groupBy("__range").count()
+    before = F.coalesce(F.sum("count").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = counts.select("__range", before.alias("__before"))
+    place = F.col("__id").bitwiseAND((1 << 33) - 1) + F.col("__before") + 1
+    return rows.join(F.broadcast(starts), "__range").select(*df.columns, place.alias(out))

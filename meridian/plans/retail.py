@@ -16,7 +16,7 @@ from meridian.operators import retail as R
 from meridian.operators import series
 from meridian.operators.decompose import seasonal_decompose
 from meridian.operators.joins import lookup_join
-from meridian.operators.tables import date_range, distinct_count, distinct_values, null_counts
+from meridian.operators.tables import align_full, date_range, distinct_count, distinct_values, global_rank, null_counts
 from meridian.session import work_path
 from meridian.sources.files import write_table
 from meridian.sources.retail import RETAIL_TABLES, RetailTables, read_retail
@@ -161,10 +161,21 @@ def promotion_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _store_totals(spark, folder)
 
 
+def store_basket_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold per receipt of every store and day, also of days that only the sales or only the receipts have."""
+    t = RetailTables(spark, folder)
+    day = ["date", "store_nbr"]
+    # Copies of a sales row share its store and day, so one shuffle by these serves to drop them and to add up.
+    once = t.sales.repartition(*day).groupBy(*day, "id").agg(F.first("sales").alias("sales"), F.first("onpromotion").alias("onpromotion"))
+    sold = once.groupBy(*day).agg(F.sum("sales").alias("units"), F.sum("onpromotion").alias("promoted"))
+    receipts = t.traffic.groupBy(*day).agg(F.first("transactions").alias("transactions"))
+    both = align_full(sold, receipts, day)
+    return both.withColumn("units_per_receipt", F.try_divide("units", "transactions"))
+
+
 def _rank(df: DataFrame, measure: str) -> DataFrame:
-    # One row per store: the ordering window sees the store totals, never the fact.
-    w = Window.orderBy(F.col(measure).desc(), F.col("store_nbr").asc())
-    return df.select(F.row_number().over(w).cast("int").alias("rank"), "store_nbr", measure)
+    ranked = global_rank(df.select("store_nbr", measure), [F.col(measure).desc(), F.col("store_nbr").asc()])
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "store_nbr", measure)
 
 
 def store_sales_rank(spark: SparkSession, folder: str) -> DataFrame:

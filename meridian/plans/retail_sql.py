@@ -174,3 +174,10 @@ SELECT family, count(*) FILTER (holiday) AS holiday_rows, count(*) FILTER (NOT h
   avg(sales) FILTER (holiday) / nullif(avg(sales) FILTER (NOT holiday), 0) AS lift
 FROM marked GROUP BY family
 """
+
+STORE_BASKET_SIZE_SQL = """WITH s AS (
+  SELECT date, store_nbr, sum(sales) AS units, CAST(sum(onpromotion) AS BIGINT) AS promoted
+  FROM (SELECT DISTINCT id, date, store_nbr, sales, onpromotion FROM store_sales_daily) GROUP BY ALL),
+t AS (SELECT DISTINCT date, store_nbr, transactions FROM store_traffic)
+SELECT date, store_nbr, units, promoted, transactions, units / nullif(transactions, 0) AS units_per_receipt
+FROM s FULL JOIN t USING (date, store_nbr)"""

@@ -115,24 +115,6 @@ def increase_slope(packed: str = "__days") -> tuple[Column, Column]:
     return n, F.when(n >= 2, 6 * top / (count * (count * count - 1)))
 
 
-def unpivot_dates(
-    df: DataFrame,
-    id_cols: list[str],
-    fmt: str = PARQUET_DAY_FORMAT,
-    value_name: str = "cumulative",
-    date_name: str = "date",
-    value_type: str = "bigint",
-) -> DataFrame:
-    """Treat every non-id column as a dated observation: ``(ids..., date, value)``.
-
-    NULL cells are kept as NULL rows. The day values are packed into one array and
-    exploded with their position, a narrow ``Generate`` step; nothing is parsed per
-    row, and the plan stays small however many day columns there are.
-    """
-    packed, dates = pack_days(df, id_cols, fmt, value_type)
-    return explode_days(packed, id_cols, dates, value_name, date_name)
-
-
 def distinct_locations(panel: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per location key; NULL keys compare equal, so repeated rows collapse.
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from meridian.operators.tables import global_rank
 from meridian.plans import retail, retail_sql
 from tests.compare import assert_same, duck
 
@@ -20,6 +22,7 @@ CASES = [
     ("weekday_mean", retail.weekday_mean, retail_sql.WEEKDAY_MEAN_SQL),
     ("store_attribute_mean", retail.store_attribute_mean, retail_sql.STORE_ATTRIBUTE_MEAN_SQL),
     ("promotion_vs_sales", retail.promotion_vs_sales, retail_sql.PROMOTION_VS_SALES_SQL),
+    ("store_basket_size", retail.store_basket_size, retail_sql.STORE_BASKET_SIZE_SQL),
     ("store_sales_rank", retail.store_sales_rank, retail_sql.STORE_SALES_RANK_SQL),
     ("store_promotion_rank", retail.store_promotion_rank, retail_sql.STORE_PROMOTION_RANK_SQL),
     ("monthly_mean_sales", retail.monthly_mean_sales, retail_sql.MONTHLY_MEAN_SALES_SQL),
@@ -44,3 +47,18 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_ranks_over_many_ranges(spark):
+    """Rows with equal measures and no measure at all, dealt out by ranges that AQE doesn't put together again."""
+    rows = spark.range(2000).select("id", F.when(F.col("id") % 7 > 0, F.col("id") % 50).alias("x")).repartition(5)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        ranked = global_rank(rows, [F.col("x").desc(), F.col("id").asc()]).collect()
+    finally:
+        spark.conf.set(coalesce, "true")
+    expected = sorted(rows.collect(), key=lambda r: (r["x"] is None, -(r["x"] or 0), r["id"]))
+    assert [r["id"] for r in sorted(ranked, key=lambda r: r["rank"])] == [r["id"] for r in expected]
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 2001))
+    assert global_rank(rows.limit(0), [F.col("x")]).count() == 0
