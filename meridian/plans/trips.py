@@ -17,11 +17,13 @@ from meridian.functions.grid import CITY_GRID, CITY_GRID_FINE, Grid, grid_cell,
 from meridian.functions.trips import (TIME_FORMAT, TIME_PATTERN, TRIP_COLUMNS, TRIP_FIELDS, finite, parse_trips,
                                       valid_trip, valid_typed_trip)
 from meridian.operators.heavy_hitters import heavy_hitters
+from meridian.operators.zones import locate, zone_index
 from meridian.session import work_path
 from meridian.sources import broker
 from meridian.sources.files import write_table
 from meridian.sources.landed_log import land_log, log_stream
 from meridian.streaming import routes
+from meridian.streaming.archive import TripArchive
 from meridian.streaming.final_counts import FinalCounts
 
 TOPIC = "trips"
@@ -295,6 +297,45 @@ def final_counts(spark: SparkSession, records: DataFrame, hours: int) -> DataFra
     return counts.finished(spark)
 
 
+def trip_archive(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every valid trip once, from an archive by drop-off day that the feed is streamed into.
+
+    The stream stops half-way through every broker partition and goes on from there; then
+    the second half is read once more, as after a restored backup. Neither changes the archive.
+    """
+    records, path = _feed(spark, folder), path or work_path(spark, "trip_archive")
+    log = land_log(records, path + "_log", "offset", part="partition")
+    middle = {str(r["partition"]): r["middle"] for r in
+              records.groupBy("partition").agg(F.percentile_approx("offset", 0.5).alias("middle")).collect()}
+    archive = TripArchive(path)
+    archive_trips(spark, log, archive, "feed", end=middle)
+    archive_trips(spark, log, archive, "feed")
+    archive_trips(spark, log, archive, "again", start=middle)
+    return archive.trips(spark).select("first_offset", "deliveries", "medallion", "hack_license", "dropoff_datetime", "total_amount")
+
+
+def archive_trips(spark: SparkSession, log: str, archive: TripArchive, name: str, start: dict[str, int] | None = None,
+                  end: dict[str, int] | None = None) -> None:
+    """Stream what a log holds of new records into ``archive``; a stream of the same ``name`` goes on where it stopped."""
+    checkpoint = f"{archive.path}_checkpoint_{name}"
+    stream = log_stream(spark, log, broker.FEED_SCHEMA, "offset", part="partition", start=start, end=end)
+    routes.run_until_drained(routes.snapshot_sink(stream, archive.writer(name), checkpoint, mode="append", available_now=True))
+
+
+def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue from zone to zone; ends outside all ``zones`` (see ``zone_index``) have no zone."""
+    index, located = zone_index(zones), trips.select(
+        "total_amount", *[f"{end}_{axis}" for end in ("pickup", "dropoff") for axis in ("longitude", "latitude")])
+    for end in ("pickup", "dropoff"):
+        located = locate(located, index, f"{end}_longitude", f"{end}_latitude", f"{end}_zone")
+    return located.groupBy("pickup_zone", "dropoff_zone").agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+
+
+def taxi_zone_flows(spark: SparkSession, folder: str, zones: DataFrame) -> DataFrame:
+    """``zone_flows`` of all valid trips of the feed."""
+    return zone_flows(valid_trips(_feed(spark, folder)), zones)
+
+
 def route_counts_restart(spark: SparkSession, folder: str, segments: int = 6, stop_after: int = 3) -> DataFrame:
     """Route window counts from a stream stopped part-way and restarted on its checkpoint.
 

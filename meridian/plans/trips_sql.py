@@ -132,3 +132,9 @@ SELECT start AS window_start, start + INTERVAL 30 minutes AS window_end, cell, c
   coalesce(empty_taxis, 0) AS empty_taxis, profit / empty_taxis AS profitability
 FROM profits FULL JOIN waiting USING (start, cell)
 """
+
+# One row per distinct record value, with the number of records that carry it.
+TRIP_ARCHIVE_SQL = f"""SELECT min("offset") AS first_offset, CAST(count(*) AS BIGINT) AS deliveries,
+  any_value(medallion) AS medallion, any_value(hack_license) AS hack_license,
+  any_value(dropoff_datetime) AS dropoff_datetime, any_value(total_amount) AS total_amount
+FROM ({VALID_SQL}) GROUP BY value"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -46,19 +47,21 @@ def land_log(records: DataFrame, path: str, position: str, part: str | None = No
 
 
 def log_stream(spark: SparkSession, path: str, schema: StructType, position: str, part: str | None = None,
-               step: int | None = None, checkpoint: str | None = None, start: dict[str, int] | None = None) -> DataFrame:
+               step: int | None = None, checkpoint: str | None = None, start: dict[str, int] | None = None,
+               end: dict[str, int] | None = None) -> DataFrame:
     """The log at ``path`` as a stream.
 
     With ``step``, a batch takes that many positions of every part and passes over positions
     that don't exist; this needs the query's ``checkpoint`` folder, from which a restarted
     query learns how far it had come. Otherwise a batch takes all there is. ``start`` names the
-    first position wanted of each part (others begin with their first record).
+    first position wanted of each part (others begin with their first record), ``end`` the
+    position before which a part stops for now.
     """
     if step and not checkpoint:
         raise ValueError("a stream that reads step by step needs the folder of its query's checkpoint")
     spark.dataSource.register(LandedLog)
     options = {"path": path, "position": position, "part": part or "", "step": str(step or 0),
-               "checkpoint": checkpoint or "", "start": json.dumps(start or {})}
+               "checkpoint": checkpoint or "", "start": json.dumps(start or {}), "end": json.dumps(end or {})}
     return spark.readStream.format(FORMAT).schema(schema).options(**options).load()
 
 
@@ -90,7 +93,7 @@ class _LogReader(DataSourceStreamReader):
     def __init__(self, options: dict, schema: StructType):
         self.path, self.position, self.part = options["path"], options["position"], options["part"]
         self.step, self.checkpoint = int(options["step"]), options["checkpoint"]
-        self.start, self.schema = json.loads(options["start"]), schema
+        self.start, self.end, self.schema = json.loads(options["start"]), json.loads(options["end"]), schema
         self.known: dict[str, tuple[str, list[tuple[int, int]]]] = {}
         self.reached: dict[str, int] | None = None
 
@@ -112,7 +115,8 @@ class _LogReader(DataSourceStreamReader):
     def _ranges(self) -> dict[str, list[tuple[int, int]]]:
         ranges: dict[str, list[tuple[int, int]]] = {}
         for part, groups in self._files().values():
-            ranges.setdefault(part, []).extend(g for g in groups if g[0] <= g[1])
+            last = self.end.get(part, sys.maxsize) - 1
+            ranges.setdefault(part, []).extend((low, min(high, last)) for low, high in groups if low <= min(high, last))
         return {part: groups for part, groups in ranges.items() if groups}
 
     def initialOffset(self) -> dict:

@@ -17,6 +17,7 @@ CASES = [
     ("route_window_counts", trips.route_window_counts, trips_sql.ROUTE_WINDOW_COUNTS_SQL),
     ("route_window_counts_dedup", trips.route_window_counts_dedup, trips_sql.ROUTE_WINDOW_COUNTS_DEDUP_SQL),
     ("route_window_counts_append_final", trips.route_window_counts_append_final, trips_sql.ROUTE_WINDOW_COUNTS_WITHOUT_LATE_SQL),
+    ("trip_archive", trips.trip_archive, trips_sql.TRIP_ARCHIVE_SQL),
     ("frequent_routes", trips.frequent_routes, trips_sql.FREQUENT_ROUTES_SQL),
     ("frequent_routes_fine", trips.frequent_routes_fine, trips_sql.FREQUENT_ROUTES_FINE_SQL),
     ("frequent_routes_from_offset", trips.frequent_routes_from_offset, trips_sql.FREQUENT_ROUTES_FROM_OFFSET_SQL),
