@@ -181,25 +181,25 @@ def profitable_taxi_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def _snapshot_run(spark: SparkSession, stream: DataFrame, name: str, transform, mode: str = "complete",
-                  out: str | None = None) -> DataFrame:
-    out = out or work_path(spark, name)
-    q = routes.snapshot_sink(stream, routes.overwrite_table(out, transform), out + "_checkpoint", mode=mode,
-                             trigger=routes.TRIGGER, name=None)
-    routes.run_until_drained(q)
-    return spark.read.parquet(out)
-
-
 def frequent_routes_stream(spark: SparkSession, source: DataFrame, name: str, grid: Grid = CITY_GRID,
                            k: int = 10, per_window: bool = False, out: str | None = None) -> DataFrame:
-    """Route counts in complete mode on a 10 s trigger; each complete result is ranked and
-    written over the result table, whose last version is returned.
+    """The busiest routes of a stream on a 10 s trigger; each complete result is written over
+    the result table, whose last version is returned.
 
-    The state is kept beside the table ``out``: a later run with the same ``out`` goes on
-    from there and counts no record twice.
+    Counts are kept beside the table ``out``, not in the stream's state: a later run with the
+    same ``out`` goes on from there and counts no record twice.
     """
-    counts = routes.watermarked_counts(routed(source, grid))
-    return _snapshot_run(spark, counts, name, lambda b: routes.top_routes(b, k, per_window), out=out)
+    out = out or work_path(spark, name)
+
+    def write(ranked: DataFrame) -> None:
+        result = ranked if per_window else routes.top_routes(ranked.drop("rank"), k)
+        result.write.mode("overwrite").parquet(out)
+
+    ranking = routes.RouteRanking(out + "_counts", k, write)
+    trips = with_routes(valid_trips(source, grid), grid).select("partition", "offset", "dropoff_datetime", "route")
+    trips = trips.withWatermark("dropoff_datetime", routes.WATERMARK_DELAY)
+    routes.run_until_drained(routes.snapshot_sink(trips, ranking, out + "_checkpoint", mode="append", trigger=routes.TRIGGER))
+    return spark.read.parquet(out)
 
 
 def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:

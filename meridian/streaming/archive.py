@@ -1,87 +1,49 @@
 """A lasting archive of trips by drop-off day, in which every trip is held once.
 
-A trip is known by the bytes of its record. Each batch of the stream is merged into the days
-that it touches: these are read, put together with the batch and written as a new version;
-other days stay as they are. A trip keeps the places (broker partition and offset) of all its
-deliveries as a set, so that it doesn't matter how often or in which order records come.
-
-A version counts once its progress is written, which comes last and names the next offset of
-every broker partition. A batch that is repeated writes its own version again, from what
-there was before it. Old versions of a day are kept until someone removes them.
+A trip is known by the bytes of its record. It keeps the places (broker partition and offset)
+of all its deliveries as a set, so that it doesn't matter how often or in which order its
+records are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.trips import parse_trips, valid_trip
+from meridian.streaming.merged import MergedTable
 
-TRIPS_SCHEMA = ("value binary, medallion string, hack_license string, dropoff_datetime timestamp, total_amount double, "
-                "places array<struct<partition: int, offset: bigint>>, version bigint, day date")
-PROGRESS_SCHEMA = "stream string, batch bigint, partition int, next_offset bigint, version bigint"
 FIELDS = ["medallion", "hack_license", "dropoff_datetime", "total_amount"]
+TRIPS_SCHEMA = ("value binary, medallion string, hack_license string, dropoff_datetime timestamp, total_amount double, "
+                "places array<struct<partition: int, offset: bigint>>")
 
 
-class TripArchive:
-    def __init__(self, path: str):
-        self.path = path
+def _once(trips: DataFrame) -> DataFrame:
+    places = F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")
+    return trips.groupBy("day", "value").agg(*[F.first(c).alias(c) for c in FIELDS], places)
 
-    def _table(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        folder = f"{self.path}/{name}"
-        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        exists = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-        return spark.read.schema(schema).parquet(folder) if exists else spark.createDataFrame([], schema)
 
-    def progress(self, spark: SparkSession) -> DataFrame:
-        """The next offset of every broker partition after each batch that was archived."""
-        return self._table(spark, "progress", PROGRESS_SCHEMA)
+def _deliveries(records: DataFrame) -> DataFrame:
+    lines = records.withColumn("line", F.coalesce(F.col("value").cast("string"), F.lit("")))
+    trips = parse_trips(lines, keep=("partition", "offset", "value"), with_field_count=True).where(valid_trip())
+    return trips.withColumns({"day": F.to_date("dropoff_datetime"), "places": F.array(F.struct("partition", "offset"))})
+
 
-    def _current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Each day's last finished version (of those ``before`` a version)."""
-        versions = self.progress(spark).select("version").distinct()
-        if before is not None:
-            versions = versions.where(F.col("version") < before)
-        table = self._table(spark, "trips", TRIPS_SCHEMA).join(F.broadcast(versions), "version", "left_semi")
-        # Both are partition columns, so this reads no trips; there is a row for each day.
-        last = table.groupBy("day").agg(F.max("version").alias("version"))
-        return table.join(F.broadcast(last), ["day", "version"], "left_semi")
+class TripArchive:
+    def __init__(self, path: str):
+        self.path, self.table = path, MergedTable(path, TRIPS_SCHEMA, _once)
 
     def trips(self, spark: SparkSession) -> DataFrame:
         """All trips, each with its lowest offset and the number of its deliveries."""
-        return self._current(spark).select(
+        return self.table.current(spark).select(
             "day", *FIELDS, F.array_min("places.offset").alias("first_offset"), F.size("places").cast("bigint").alias("deliveries"))
 
+    def progress(self, spark: SparkSession) -> DataFrame:
+        """The next offset of every broker partition after each batch that was archived."""
+        return self.table.progress(spark)
+
     def writer(self, stream: str) -> Callable[[DataFrame, int], None]:
         """The callback of a stream's batches of broker records; ``stream`` tells several streams apart."""
-
-        def write(batch: DataFrame, number: int) -> None:
-            spark, done = batch.sparkSession, self.progress(batch.sparkSession)
-            own = F.when((F.col("stream") == stream) & (F.col("batch") == number), F.col("version"))
-            known, newest = done.agg(F.max(own), F.max("version")).first()
-            version = known if known is not None else (newest or 0) + 1
-            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                self._merge(spark, batch, version)
-                reached = batch.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-                reached = reached.select(F.lit(stream).alias("stream"), F.lit(number).cast("bigint").alias("batch"), "partition", "next_offset")
-                reached.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/progress/version={version}")
-            finally:
-                batch.unpersist()
-
-        return write
-
-    def _merge(self, spark: SparkSession, batch: DataFrame, version: int) -> None:
-        lines = batch.withColumn("line", F.coalesce(F.col("value").cast("string"), F.lit("")))
-        trips = parse_trips(lines, keep=("partition", "offset", "value"), with_field_count=True).where(valid_trip())
-        columns = ["day", "value", *FIELDS, "places"]
-        places = F.array(F.struct("partition", "offset")).alias("places")
-        new = trips.withColumns({"day": F.to_date("dropoff_datetime"), "places": places}).select(columns)
-        days = new.select("day").distinct()
-        old = self._current(spark, version).join(F.broadcast(days), "day", "left_semi").select(columns)
-        merged = new.unionByName(old).groupBy("day", "value").agg(
-            *[F.first(c).alias(c) for c in FIELDS], F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
-        merged.repartition("day", F.hash("value") % 16).write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/trips/version={version}")
+        return self.table.writer(stream, _deliveries)

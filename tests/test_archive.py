@@ -79,5 +79,5 @@ def test_repeated_batches_and_records_change_nothing(spark, tmp_path):
 def test_an_unfinished_version_does_not_count(spark, tmp_path):
     archive = TripArchive(str(tmp_path / "archive"))
     archive.writer("feed")(feed(spark, ["03:00:00"]), 0)
-    archive._merge(spark, feed(spark, ["03:00:00", "04:00:00"]), 2)
+    archive.table.merge(spark, archive.table.current(spark).withColumn("places", F.array(F.struct(F.lit(0).alias("partition"), F.lit(9).cast("bigint").alias("offset")))), 2)
     assert archived(spark, archive) == {("03:00", 0, 1)}
