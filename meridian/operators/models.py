@@ -115,13 +115,17 @@ def adf_test(values, max_lag: int | None = None) -> dict:
 # ------------------------------------------------------------------ Holt-Winters
 
 def _hw_run(y: np.ndarray, m: int, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray):
-    """Additive Holt-Winters recursions for a vector of parameter triples at once."""
+    """Additive Holt-Winters recursions for a vector of parameter triples at once; NaN is a missing value.
+
+    Over a missing value the level follows the trend and the season stays as it is.
+    """
     # Starting states sit just before the first observation: the first season's mean
     # is moved back by the trend to t = -1, and the season is what is left of the
-    # first m values after level and trend.
-    trend0 = (y[m:2 * m].mean() - y[:m].mean()) / m
-    level0 = y[:m].mean() - trend0 * (m + 1) / 2.0
-    season0 = y[:m] - (level0 + trend0 * np.arange(1, m + 1))
+    # first m values after level and trend (of the next m where the first are missing).
+    trend0 = (np.nanmean(y[m:2 * m]) - np.nanmean(y[:m])) / m
+    level0 = np.nanmean(y[:m]) - trend0 * (m + 1) / 2.0
+    left = y[:2 * m] - (level0 + trend0 * np.arange(1, 2 * m + 1))
+    season0 = np.nan_to_num(np.where(np.isnan(left[:m]), left[m:], left[:m]))
     k = len(alpha)
     level = np.full(k, level0)
     trend = np.full(k, trend0)
@@ -130,6 +134,9 @@ def _hw_run(y: np.ndarray, m: int, alpha: np.ndarray, beta: np.ndarray, gamma: n
     for t, obs in enumerate(y):
         s = season[:, t % m]
         fitted[:, t] = level + trend + s
+        if np.isnan(obs):
+            level = level + trend
+            continue
         new_level = alpha * (obs - s) + (1 - alpha) * (level + trend)
         season[:, t % m] = gamma * (obs - level - trend) + (1 - gamma) * s
         trend = beta * (new_level - level) + (1 - beta) * trend
@@ -140,21 +147,22 @@ def _hw_run(y: np.ndarray, m: int, alpha: np.ndarray, beta: np.ndarray, gamma: n
 def holt_winters(values, period: int = 12, horizon: int = 24, grid: int = 11) -> dict:
     """Additive trend and season, parameters chosen by least one-step squared error.
 
-    Starting level, trend and season come from the first two seasons. alpha, beta
-    and gamma are searched on a grid over [0, 1], then refined on a finer grid
-    around the best triple; every candidate runs as one vectorised recursion.
+    ``values`` has one place for each step of time, NaN where nothing was observed, so that a
+    gap doesn't shift the seasons. Starting level, trend and season come from the first two
+    seasons. alpha, beta and gamma are searched on a grid over [0, 1], then refined on a finer
+    grid around the best triple; every candidate runs as one vectorised recursion.
     """
     y = np.asarray(values, dtype=float)
     n = len(y)
-    if n < 2 * period or np.isnan(y).any():
+    if n < 2 * period or np.isnan(y[:period]).all() or np.isnan(y[period:2 * period]).all():
         return {"status": "too_short", "fitted": [], "forecast": [], "alpha": None, "beta": None, "gamma": None}
     axis = np.linspace(0.0, 1.0, grid)
     a, b, g = (v.ravel() for v in np.meshgrid(axis, axis, axis, indexing="ij"))
     best = None
     for _ in range(2):
         fitted, *_ = _hw_run(y, period, a, b, g)
-        sse = ((fitted - y) ** 2).sum(axis=1)
-        i = int(np.nanargmin(sse))
+        sse = np.nansum((fitted - y) ** 2, axis=1)
+        i = int(np.argmin(sse))
         best = (a[i], b[i], g[i])
         step = (axis[1] - axis[0]) if len(axis) > 1 else 0.1
         fine = np.linspace(-step, step, 9)
@@ -169,28 +177,6 @@ def holt_winters(values, period: int = 12, horizon: int = 24, grid: int = 11) ->
 
 # ------------------------------------------------------------------ ARIMA
 
-def _lagmat(x: np.ndarray, lags: int, start: int) -> np.ndarray:
-    return np.column_stack([x[start - i:len(x) - i] for i in range(1, lags + 1)]) if lags else np.empty((len(x) - start, 0))
-
-
-def _roots_outside(coef: np.ndarray) -> bool:
-    """True when 1 - c1 z - ... - cp z^p has every root outside the unit circle."""
-    if len(coef) == 0 or not np.any(coef):
-        return True
-    roots = np.roots(np.r_[-coef[::-1], 1.0])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
-
-
-def _css_residuals(x: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    p, q = len(phi), len(theta)
-    e = np.zeros(len(x))
-    for t in range(len(x)):
-        ar = sum(phi[i] * x[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
-        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-        e[t] = x[t] - ar - ma
-    return e
-
-
 def _stable(coefs: np.ndarray) -> np.ndarray:
     """For each row c1 ... cp, whether 1 - c1 z - ... - cp z^p has its roots outside the unit circle."""
     k, p = coefs.shape
@@ -269,85 +255,14 @@ def continue_series(y: np.ndarray, ar: np.ndarray, ma: np.ndarray, d: int, horiz
     return forecast
 
 
-def arima(values, p: int = 4, d: int = 2, q: int = 4, horizon: int = 17, refine: int = 60) -> dict:
-    """ARIMA(p, d, q) without a constant: difference d times, fit ARMA, forecast, integrate.
+def arima(values, p: int = 4, d: int = 2, q: int = 4, horizon: int = 17) -> dict:
+    """ARIMA(p, d, q) without a constant: difference d times, fit by ``fit_css``, continue the series.
 
-    Starting values come from Hannan-Rissanen regressions (a long autoregression
-    gives residuals, then x is regressed on its own and the residuals' lags); a
-    coordinate search then lowers the conditional sum of squares while keeping the
-    model stationary and invertible. The status says when the series is too short
-    for the order or a fallback was used.
+    The status says when the series is too short for the order.
     """
     y = np.asarray(values, dtype=float)
-    out = {"status": "ok", "forecast": [], "phi": [], "theta": []}
-    x = np.diff(y, n=d) if d else y.copy()
+    x = np.diff(y, n=d)
     if len(x) < p + q + 4 or np.isnan(x).any():
-        out["status"] = "too_short"
-        return out
-    long_ar = min(max(p + q, 8), len(x) // 3)
-    phi = np.zeros(p)
-    theta = np.zeros(q)
-    status = "ok"
-    try:
-        xl = _lagmat(x, long_ar, long_ar)
-        ar_beta, *_ = np.linalg.lstsq(xl, x[long_ar:], rcond=None)
-        e = np.zeros(len(x))
-        e[long_ar:] = x[long_ar:] - xl @ ar_beta
-        start = long_ar + max(p, q)
-        design = np.column_stack([_lagmat(x, p, start), _lagmat(e, q, start)])
-        if design.shape[0] > design.shape[1]:
-            coef, *_ = np.linalg.lstsq(design, x[start:], rcond=None)
-            phi, theta = coef[:p], coef[p:]
-    except np.linalg.LinAlgError:
-        status = "fallback"
-    if not _roots_outside(phi):
-        phi = np.zeros(p)
-        status = "fallback"
-    if not _roots_outside(-theta):
-        theta = np.zeros(q)
-        status = "fallback"
-    params = np.r_[phi, theta]
-
-    def css(vec):
-        f, t = vec[:p], vec[p:]
-        if not _roots_outside(f) or not _roots_outside(-t):
-            return math.inf
-        r = _css_residuals(x, f, t)
-        return float(r[p:] @ r[p:])
-
-    best = css(params)
-    step = 0.1
-    for _ in range(refine):
-        improved = False
-        for i in range(len(params)):
-            for sgn in (1.0, -1.0):
-                trial = params.copy()
-                trial[i] += sgn * step
-                val = css(trial)
-                if val < best:
-                    best, params, improved = val, trial, True
-        if not improved:
-            step /= 2
-            if step < 1e-4:
-                break
-    phi, theta = params[:p], params[p:]
-    e = _css_residuals(x, phi, theta)
-    hist = list(x)
-    errs = list(e)
-    fx = []
-    for _ in range(horizon):
-        ar = sum(phi[i] * hist[-1 - i] for i in range(p))
-        ma = sum(theta[j] * errs[-1 - j] for j in range(q))
-        nxt = ar + ma
-        hist.append(nxt)
-        errs.append(0.0)
-        fx.append(nxt)
-    forecast = np.asarray(fx)
-    # Integrate d times: each level's last observed value anchors the cumulative sum.
-    levels = [y]
-    for _ in range(d):
-        levels.append(np.diff(levels[-1]))
-    for k in range(d, 0, -1):
-        forecast = levels[k - 1][-1] + np.cumsum(forecast)
-    out.update({"status": status, "forecast": forecast.tolist(), "phi": phi.tolist(), "theta": theta.tolist()})
-    return out
+        return {"status": "too_short", "forecast": [], "ar": [], "ma": []}
+    ar, ma, _ = fit_css(x, p, q)
+    return {"status": "ok", "forecast": continue_series(y, ar, ma, d, horizon).tolist(), "ar": ar.tolist(), "ma": ma.tolist()}

@@ -65,12 +65,17 @@ def _hw_group(period: int, horizon: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month_end").reset_index(drop=True)
         key = {k: pdf[k].iloc[0] for k in SERIES}
-        r = models.holt_winters(pdf["value"].to_numpy(float), period, horizon)
+        # One place for each calendar month, so that months without sales don't shift the seasons.
+        month = pd.PeriodIndex(pdf["month_end"].astype("datetime64[ns]"), freq="M").astype("int64").to_numpy()
+        places = month - month[0]
+        values = np.full(places[-1] + 1, np.nan)
+        values[places] = pdf["value"].to_numpy(float)
+        r = models.holt_winters(values, period, horizon)
         if r["status"] != "ok":
             return pd.DataFrame([{**key, "month_end": None, "kind": "none", "value": None, "prediction": None,
                                   "residual": None, "alpha": None, "beta": None, "gamma": None, "rmse": None,
                                   "status": r["status"]}])
-        fitted = np.asarray(r["fitted"])
+        fitted = np.asarray(r["fitted"])[places]
         y = pdf["value"].to_numpy(float)
         rmse = float(np.sqrt(np.mean((y - fitted) ** 2)))
         common = {"alpha": r["alpha"], "beta": r["beta"], "gamma": r["gamma"], "rmse": rmse, "status": "ok"}
@@ -173,7 +178,8 @@ def forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:
     ``evaluated_on`` says where each error was measured, since the three are not
     comparable as they stand.
     """
-    monthly = monthly_series(spark, folder).cache()
+    # All three models read the monthly series, so that it is worked out once.
+    monthly = spark.read.parquet(write_table(monthly_series(spark, folder), work_path(spark, "monthly_series")))
     naive = series.rmse(series.naive_forecast(monthly, SERIES, "month_end", "mean_sales", "forecast"),
                         SERIES, "mean_sales", "forecast").select(
         *SERIES, F.lit("naive").alias("model"), F.lit("in_sample").alias("evaluated_on"),

@@ -27,6 +27,7 @@ from meridian.streaming.archive import TripArchive
 from meridian.streaming.final_counts import FinalCounts
 
 TOPIC = "trips"
+ROUTE_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, route string, count bigint"
 
 
 # ---------------------------------------------------------------- shared chain
@@ -90,13 +91,15 @@ def trip_parse(spark: SparkSession, folder: str) -> DataFrame:
 def trip_valid_filter(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Valid trips; every other record goes, with its offset, to a quarantine table.
 
-    Validity is computed once per record; the rejects are written first and the
-    valid rows are returned from the same parsed relation.
+    The feed is parsed once: the parsed records are written apart by validity, and both
+    results come from that table.
     """
-    p = _parsed(_feed(spark, folder)).withColumn("__valid", valid_trip())
-    rejects = p.where(~F.col("__valid")).select("partition", "offset", "line")
+    path = work_path(spark, "trip_parsed")
+    _parsed(_feed(spark, folder)).withColumn("__valid", valid_trip().cast("int")).write.partitionBy("__valid").parquet(path)
+    p = spark.read.parquet(path)
+    rejects = p.where("__valid = 0").select("partition", "offset", "line")
     rejects.write.mode("overwrite").parquet(quarantine or work_path(spark, "trip_quarantine"))
-    return p.where(F.col("__valid")).drop("line", "__valid", "__fields", "__dropoff_text")
+    return p.where("__valid = 1").drop("line", "__valid", "__fields", "__dropoff_text")
 
 
 def trip_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,30 +247,24 @@ def land_feed(records: DataFrame, path: str, segments: int) -> str:
 def route_window_counts_append(spark: SparkSession, folder: str, segments: int = 8) -> DataFrame:
     """Route window counts emitted once per window when the 30-minute watermark passes its end.
 
-    The feed is replayed in arrival order, one landed segment per trigger. Trips
-    later than the watermark are dropped and closed windows leave the state store,
-    so state stays bounded however long the stream runs. Windows still open when the
-    input ends are not emitted.
+    The feed is replayed in arrival order, in ``segments`` batches. Trips later than the
+    watermark are dropped and closed windows leave the state store, so state stays bounded
+    however long the stream runs. Windows still open when the input ends are not emitted
+    (``route_window_counts_append_final`` gives them out too).
     """
     return append_counts(spark, _feed(spark, folder), segments)
 
 
 def append_counts(spark: SparkSession, records: DataFrame, segments: int) -> DataFrame:
-    """Append-mode counts of ``records``, streamed as ``segments`` files in offset order."""
-    staged = land_feed(records, work_path(spark, "trip_segments"), segments)
-    inbox, out, query = work_path(spark, "trip_inbox"), work_path(spark, "route_window_counts_append"), None
-    try:
-        for file in sorted(_list_parquet(spark, staged)):
-            spark.read.schema(broker.FEED_SCHEMA).parquet(file).coalesce(1).write.mode("append").parquet(inbox)
-            if query is None:
-                counts = routes.watermarked_counts(routed(_stream(spark, inbox, max_files=1)))
-                query = (counts.writeStream.format("parquet").outputMode("append")
-                         .option("checkpointLocation", out + "_checkpoint").trigger(processingTime="0 seconds").start(out))
-            query.processAllAvailable()
-    finally:
-        if query is not None:
-            query.stop()
-    return spark.read.parquet(out)
+    """Append-mode counts of ``records``, streamed in offset order in about ``segments`` batches."""
+    out = work_path(spark, "route_window_counts_append")
+    log = land_log(records, out + "_log", "offset")
+    first, last = records.agg(F.min("offset"), F.max("offset")).first()
+    step = 1 if first is None else -(-(last - first + 1) // segments)
+    stream = log_stream(spark, log, broker.FEED_SCHEMA, "offset", step=step, checkpoint=out + "_checkpoint")
+    writer = routes.watermarked_counts(routed(stream)).writeStream.format("parquet").outputMode("append")
+    routes.run_until_drained(writer.option("checkpointLocation", out + "_checkpoint").trigger(processingTime="0 seconds").start(out))
+    return spark.read.schema(ROUTE_COUNTS_SCHEMA).parquet(out)
 
 
 def route_window_counts_append_final(spark: SparkSession, folder: str, hours: int = 72) -> DataFrame:

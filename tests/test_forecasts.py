@@ -58,6 +58,19 @@ def test_holt_winters_fits_a_clean_seasonal_series():
     assert np.max(np.abs(np.asarray(r["forecast"]) - expected)) < 3.0
 
 
+def test_months_without_sales_do_not_shift_the_seasons(spark):
+    """Made-up months with a strong season; three are missing, one of them in the first year."""
+    season = 20 * np.sin(2 * np.pi * np.arange(12) / 12)
+    months = [(dt.date(2013 + i // 12, i % 12 + 1, 28), float(100 + i + season[i % 12])) for i in range(55) if i not in (5, 20, 33)]
+    rows = [(1, "A", m, v) for m, v in months]
+    monthly = spark.createDataFrame(rows, "store_nbr long, family string, month_end date, mean_sales double")
+    out = forecasts.holt_winters_frame(monthly).orderBy("month_end").collect()
+    ahead = [r["prediction"] for r in out if r["kind"] == "forecast"]
+    expected = [100 + i + season[i % 12] for i in range(55, 79)]
+    assert len(ahead) == 24 and np.max(np.abs(np.array(ahead) - expected)) < 4
+    assert sum(r["kind"] == "fitted" for r in out) == len(months) - 1
+
+
 def test_arima_follows_a_quadratic_trend():
     t = np.arange(40, dtype=float)
     y = 5 + 0.5 * t * t + np.random.default_rng(3).normal(scale=0.1, size=40)
