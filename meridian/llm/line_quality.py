@@ -21,9 +21,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from meridian.llm.arrow_text import LOWER, span_hashes, text_pieces, word_spans
 
-# The fit reads at most this many labelled documents of each label, and this many lines of each.
+# The fit reads at most this many labelled documents of each label, and all their lines.
 TRAIN_DOCS = 1500
-TRAIN_LINES = 48
 STEPS = 150
 
 _CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#$%&*|~^@+=<>{}[]\\_`/", b"!?", b".,;:", b" \t")
@@ -165,7 +164,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS
         for batch in batches:
             for first, end, data, offsets in text_pieces(batch.column(1)):
                 features, length, at = line_features(data, offsets)
-                rows = [(features[a : min(b, a + TRAIN_LINES)], length[a : min(b, a + TRAIN_LINES)]) for a, b in zip(at[:-1], at[1:])]
+                rows = [(features[a:b], length[a:b]) for a, b in zip(at[:-1], at[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array([f.tobytes() for f, _ in rows], pa.binary()), pa.array([n.astype(np.int64).tobytes() for _, n in rows], pa.binary())],
                     ["quality", "features", "lengths"],

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from meridian.llm.arrow_text import text_pieces
-from meridian.llm.word_tokens import word_tokens
+from meridian.llm.word_tokens import MAX_WORDS, word_tokens
 
 END_ID = 2
 WAITING = 256
@@ -132,17 +132,18 @@ class Packer:
                     self.sequence, offset, size = self.sequence + 1, 0, 1 << max(total.bit_length() - 1, 0)
 
 
-def pack_texts(docs: DataFrame, tokenizer: str, limits: Limits | None = None, end_id: int = END_ID) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizer: str, limits: Limits | None = None, end_id: int = END_ID, max_words: int = MAX_WORDS) -> DataFrame:
     """Pack the ids of every ``text``, closed by ``end_id``, into sequences.
 
     Returns one row for each piece of a document. A null or empty text is the end id
     alone, a null doc_id stays null, rows that repeat a document are packed each, and an
     empty table gives no rows. Other columns are ignored. All ids of a text bear loss.
+    Each Python worker remembers the ids of up to ``max_words`` words, about 200 bytes each.
     """
     limits = limits or Limits()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokens(tokenizer)
+        encoder = word_tokens(tokenizer, max_words)
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         for batch in batches:
             keys = batch.column(0).to_pylist()

@@ -105,6 +105,6 @@ class WordTokens:
 
 
 @lru_cache(maxsize=2)
-def word_tokens(path: str) -> WordTokens:
+def word_tokens(path: str, max_words: int = MAX_WORDS) -> WordTokens:
     """One encoder for each file and Python worker, kept between tasks."""
-    return WordTokens(path)
+    return WordTokens(path, max_words)
