@@ -58,9 +58,13 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str)
     return _without(docs, contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
+# Words that the tokenizer's workers remember. They serve the other stages too, so this is a fifth of what packing alone takes.
+PACKING_WORDS = 300_000
+
+
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' tokens in sequences of 4,096."""
-    return pack_texts(docs, tokenizer_file("word_bpe_49k.json"))
+    return pack_texts(docs, tokenizer_file("word_bpe_49k.json"), max_words=PACKING_WORDS)
 
 
 STAGES = [
