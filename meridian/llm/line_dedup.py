@@ -22,6 +22,8 @@ from meridian.llm.storage import written
 BANDS = 8
 SIMILARITY = 0.8
 RUN = 5
+# From so many characters for each word on, a line's words alone say too little about it.
+SPARSE = 10
 # Lines of so few shingles have a band for each of them as well, as no two in a row need be shared.
 FEW = 4
 # Members of lists up to this length are compared pair by pair, those of longer ones by their rarest runs.
@@ -31,16 +33,27 @@ ROUNDING = 1e-6
 
 
 def _band_keys(line: str) -> Column:
-    """One hash for each band: of two successive values among the smallest shingle hashes."""
-    hashes = F.transform(F.regexp_extract_all(line, F.lit("(?<![^ ])(?=([^ ].{5,8}))"), F.lit(1)), lambda s: F.xxhash64(s))
-    least = F.slice(F.sort_array(F.array_distinct(hashes)), 1, BANDS + 1)
+    """One hash for each band: of two successive values among the smallest shingle hashes.
+
+    Lines with few blanks for their length (other scripts, records, addresses) have bands from
+    all their runs of characters as well.
+    """
 
     def keys(h: Column) -> Column:
         pairs = F.zip_with(F.slice(h, 1, BANDS), F.slice(h, 2, BANDS), lambda a, b: F.xxhash64(a, b))
         return F.when(F.size(h) > FEW, pairs).otherwise(F.array_union(pairs, F.transform(h, lambda a: F.xxhash64(a))))
 
-    # The outer transform gives the hashes a name, so that they are worked out once.
-    return F.transform(F.array(least), keys)[0]
+    def bands(shingles: Column) -> Column:
+        hashes = F.transform(shingles, lambda s: F.xxhash64(s))
+        # The outer transform gives the hashes a name, so that they are worked out once.
+        return F.transform(F.array(F.slice(F.sort_array(F.array_distinct(hashes)), 1, BANDS + 1)), keys)[0]
+
+    def of_words(words: Column) -> Column:
+        sparse = F.length(line) >= SPARSE * F.greatest(F.size(words), F.lit(1))
+        runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{RUN}}}))"), F.lit(1))
+        return F.when(sparse, F.array_union(bands(words), bands(runs))).otherwise(bands(words))
+
+    return F.transform(F.array(F.regexp_extract_all(line, F.lit("(?<![^ ])(?=([^ ].{5,8}))"), F.lit(1))), of_words)[0]
 
 
 def _runs(line: str) -> str:

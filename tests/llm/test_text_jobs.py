@@ -325,6 +325,17 @@ def test_repeated_lines_of_a_family_with_a_common_template(spark):
     assert sorted((r["doc_id"], r["keep_doc_id"]) for r in found) == [(2 * k + 1, 2 * k) for k in range(len(own))]
 
 
+@pytest.mark.parametrize("letters,between", [("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏", ""), ("abcdefghijklmnopqrstuvwxyz", "\t")])
+def test_repeated_lines_without_blanks(spark, letters, between):
+    """Made-up lines in a script without blanks, and records with tabs, each with a copy in which one character differs."""
+    rng = np.random.default_rng(9)
+    lines = [between.join("".join(rng.choice(list(letters), 8)) for _ in range(10)) for _ in range(300)]
+    rows = [(2 * k + copy, f"{line[:30]}{'#' * copy or line[30]}{line[31:]}") for k, line in enumerate(lines) for copy in (0, 1)]
+    found = {(r["doc_id"], r["keep_doc_id"]) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    pairs = {(2 * k + 1, 2 * k) for k in range(len(lines))}
+    assert found <= pairs and len(found) >= 0.98 * len(pairs)
+
+
 def test_repeated_lines_of_different_length(spark):
     """A made-up line that repeats a phrase has no more distinct runs than one that has it once."""
     rows = [(1, "the same words over " * 3), (2, "the same words over " * 9)]
