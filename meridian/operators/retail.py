@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.calendar import calendar_features
@@ -80,6 +80,18 @@ def fill_oil(oil: DataFrame, value: str = "dcoilwtico", out: str = "price") -> D
     return series.interpolate_linear(first, [], "date", "__first", out).drop("__first")
 
 
+def latest_price(dates: DataFrame, prices: DataFrame, price: str) -> DataFrame:
+    """``dates`` with the price at the latest date of ``prices`` that is not after each.
+
+    Both sides have one row per date, so the single ordered series is bounded by the calendar.
+    """
+    known = prices.select("date", F.struct(price).alias("__known"))
+    until_now = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    asked = dates.withColumn("__asked", F.lit(True)).join(known, "date", "full")
+    latest = asked.withColumn("__latest", F.last("__known", ignorenulls=True).over(until_now))
+    return latest.where("__asked").select("date", F.col(f"__latest.{price}").alias(price))
+
+
 # ---------------------------------------------------------------- weighted fact
 
 def holiday_weights(holidays: DataFrame) -> DataFrame:

@@ -20,10 +20,11 @@ from meridian.functions.continents import continent_of, register_continent_funct
 from meridian.operators import series
 from meridian.operators.clustering import kmeans_1d, quantile_seeds
 from meridian.operators.hulls import convex_hull_by_group
+from meridian.operators.nearest import nearest_earlier
 from meridian.operators.tables import join_null_safe, minmax_by_group, pivot_report
 from meridian.session import work_path
 from meridian.sources.files import csv_sink, read_table, write_table
-from meridian.sources.panel import PANEL_ID_COLUMNS, csv_panel, day_columns, distinct_locations, explode_days, explode_increases, increase_slope, pack_days
+from meridian.sources.panel import PANEL_ID_COLUMNS, csv_panel, day_columns, distinct_locations, explode_days, explode_increases, first_date_reaching, increase_slope, pack_days
 
 LOC = ["province", "country"]
 WEEK_ORIGIN = dt.date(2020, 1, 22)
@@ -403,3 +404,23 @@ def cluster_hulls(spark: SparkSession, folder: str, month: dt.date | None = None
     return convex_hull_by_group(
         last.select("cluster", F.col("slope").alias("x"), F.col("mean_daily").alias("y")), ["cluster"], "x", "y"
     )
+
+
+# ---------------------------------------------------------------- spread
+
+def outbreak_sources(spark: SparkSession, folder: str, threshold: int = 100) -> DataFrame:
+    """Where the outbreak may have come from: each location's nearest one that had ``threshold`` cases earlier.
+
+    Locations that never had so many cases or have no place on the map (missing or zero coordinates) take no
+    part. The source is NULL where no other location was earlier.
+    """
+    locs, _, dates = packed_panel(load_panel(spark, folder))
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~((F.col("lat") == 0) & (F.col("lon") == 0))
+    # Sources at the same distance are told apart by country, then province.
+    begun = locs.where(placed).select(F.struct("country", "province").alias("id"), "lat", "lon",
+                                      first_date_reaching(threshold, dates).alias("onset")).where("onset is not null")
+    begun = spark.read.parquet(write_table(begun, work_path(spark, "outbreak_onsets")))
+    found = begun.join(nearest_earlier(begun, "onset"), "id", "left")
+    return found.select("id.province", "id.country", "onset", F.col("source_id.province").alias("source_province"),
+                        F.col("source_id.country").alias("source_country"), "distance_km",
+                        F.date_diff("onset", "source_order").alias("lag_days"))

@@ -45,3 +45,15 @@ inc AS (SELECT monthly.*, monthly.month = first_month.m AS is_first,
   FROM monthly, first_month)
 SELECT country, month, CASE WHEN is_first THEN CAST(increase AS DOUBLE) ELSE increase / day(last_date) END AS mean_daily
 FROM inc"""
+
+# Every location against every other.
+OUTBREAK_SOURCES_SQL = _LONG + """,
+begun AS (SELECT province, country, any_value(lat) AS lat, any_value(lon) AS lon, min(date) AS onset FROM long
+  WHERE cumulative >= 100 AND lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0) GROUP BY province, country),
+pairs AS (SELECT a.province, a.country, a.onset, b.province AS source_province, b.country AS source_country, b.onset AS source_onset,
+  CASE WHEN b.onset IS NOT NULL THEN 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) END AS distance_km
+  FROM begun a LEFT JOIN begun b ON b.onset < a.onset)
+SELECT province, country, onset, source_province, source_country, distance_km, CAST(onset - source_onset AS INTEGER) AS lag_days
+FROM pairs QUALIFY row_number() OVER (PARTITION BY province, country
+  ORDER BY round(distance_km, 6), source_country, source_province NULLS FIRST) = 1"""

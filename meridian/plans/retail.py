@@ -16,6 +16,7 @@ from meridian.operators import retail as R
 from meridian.operators import series
 from meridian.operators.decompose import seasonal_decompose
 from meridian.operators.joins import lookup_join
+from meridian.operators.regression import within_effects
 from meridian.operators.tables import align_full, date_range, distinct_count, distinct_values, global_rank, null_counts
 from meridian.session import work_path
 from meridian.sources.files import write_table
@@ -286,3 +287,19 @@ def holiday_sales_lift(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.when(on_holiday, F.col("sales"))).alias("holiday_mean"),
         F.avg(F.when(~on_holiday, F.col("sales"))).alias("ordinary_mean"))
     return means.withColumn("lift", F.try_divide("holiday_mean", "ordinary_mean"))
+
+
+def sales_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What one more promoted item, one more receipt and a dearer oil price do to each family's daily sales.
+
+    Each effect holds the other two constant and compares a store with itself only. The oil
+    price is the latest one known on the day; days without a price or a count of receipts are left out.
+    """
+    t = RetailTables(spark, folder)
+    traffic = t.traffic.dropDuplicates(["date", "store_nbr"])
+    prices = R.latest_price(traffic.select("date").distinct(), R.fill_oil(t.oil), "price")
+    days = lookup_join(traffic, prices, ["date"]).where("price is not null").select("date", "store_nbr", F.col("transactions").alias("traffic"), F.col("price").alias("oil"))
+    sales = t.sales.where("sales is not null and onpromotion is not null").dropDuplicates(["id"]).select(
+        "date", "store_nbr", "family", "sales", F.col("onpromotion").alias("promotion"))
+    rows = sales.join(days.where("traffic is not null"), ["date", "store_nbr"])
+    return within_effects(rows, "family", "store_nbr", "sales", ["promotion", "traffic", "oil"])

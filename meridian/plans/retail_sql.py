@@ -181,3 +181,20 @@ STORE_BASKET_SIZE_SQL = """WITH s AS (
 t AS (SELECT DISTINCT date, store_nbr, transactions FROM store_traffic)
 SELECT date, store_nbr, units, promoted, transactions, units / nullif(transactions, 0) AS units_per_receipt
 FROM s FULL JOIN t USING (date, store_nbr)"""
+
+# The effects are the partial regression coefficients, from covariances of the values less their mean per family and store.
+SALES_DRIVERS_SQL = _OIL_FILLED + """,
+sales AS (SELECT DISTINCT ON (id) * FROM store_sales_daily WHERE sales IS NOT NULL AND onpromotion IS NOT NULL),
+traffic AS (SELECT date, store_nbr, any_value(transactions) AS transactions FROM store_traffic GROUP BY ALL),
+rows AS (SELECT s.family, s.store_nbr, s.sales, s.onpromotion, t.transactions, o.price
+  FROM sales s JOIN traffic t USING (date, store_nbr) ASOF JOIN oil_filled o ON s.date >= o.date WHERE price IS NOT NULL AND transactions IS NOT NULL),
+c AS (SELECT family, sales - avg(sales) OVER w AS y, onpromotion - avg(onpromotion) OVER w AS a,
+  transactions - avg(transactions) OVER w AS b, price - avg(price) OVER w AS c FROM rows WINDOW w AS (PARTITION BY family, store_nbr)),
+m AS (SELECT family, count(*) AS n, sum(a * a) AS aa, sum(a * b) AS ab, sum(a * c) AS ac, sum(b * b) AS bb, sum(b * c) AS bc, sum(c * c) AS cc,
+  sum(a * y) AS ay, sum(b * y) AS yb, sum(c * y) AS cy FROM c GROUP BY family),
+d AS (SELECT *, aa * (bb * cc - bc * bc) - ab * (ab * cc - bc * ac) + ac * (ab * bc - bb * ac) AS whole FROM m),
+u AS (SELECT * REPLACE (CASE WHEN whole > 1e-12 * aa * bb * cc THEN whole END AS whole) FROM d)
+SELECT family, n, (ay * (bb * cc - bc * bc) - ab * (yb * cc - bc * cy) + ac * (yb * bc - bb * cy)) / whole AS promotion_effect,
+  (aa * (yb * cc - bc * cy) - ay * (ab * cc - bc * ac) + ac * (ab * cy - yb * ac)) / whole AS traffic_effect,
+  (aa * (bb * cy - yb * bc) - ab * (ab * cy - yb * ac) + ay * (ab * bc - bb * ac)) / whole AS oil_effect
+FROM u"""

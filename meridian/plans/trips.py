@@ -17,6 +17,7 @@ from meridian.functions.grid import CITY_GRID, CITY_GRID_FINE, Grid, grid_cell,
 from meridian.functions.trips import (TIME_FORMAT, TIME_PATTERN, TRIP_COLUMNS, TRIP_FIELDS, finite, parse_trips,
                                       valid_trip, valid_typed_trip)
 from meridian.operators.heavy_hitters import heavy_hitters
+from meridian.operators.shifts import shifts
 from meridian.operators.zones import locate, zone_index
 from meridian.session import work_path
 from meridian.sources import broker
@@ -182,6 +183,20 @@ def profitable_taxi_areas(spark: SparkSession, folder: str) -> DataFrame:
                        F.try_divide("profit", "empty_taxis").alias("profitability"))
 
 
+def driver_shifts(spark: SparkSession, folder: str, break_hours: float = 4) -> DataFrame:
+    """Working shifts of every driver: a pause of ``break_hours`` or more between passengers ends one.
+
+    Returns the first pickup and last drop-off of each shift, its trips, the seconds with at least one
+    trip under way, and the money taken. Records delivered twice count once.
+    """
+    records = _feed(spark, folder).select("value", F.coalesce(F.col("value").cast("string"), F.lit("")).alias("line"))
+    trips = parse_trips(records, keep=("value", "line"), with_field_count=True).where(
+        (F.col("hack_license") != "") & F.col("total_amount").isNotNull()
+        & F.split_part("line", F.lit(","), F.lit(3)).rlike(TIME_PATTERN) & F.col("__dropoff_text").rlike(TIME_PATTERN)
+        & (F.col("pickup_datetime") <= F.col("dropoff_datetime")))
+    return shifts(trips.select("value", "hack_license", "pickup_datetime", "dropoff_datetime", "total_amount"), break_hours)
+
+
 # ---------------------------------------------------------------- streams
 
 def frequent_routes_stream(spark: SparkSession, source: DataFrame, name: str, grid: Grid = CITY_GRID,

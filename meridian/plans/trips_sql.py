@@ -138,3 +138,16 @@ TRIP_ARCHIVE_SQL = f"""SELECT min("offset") AS first_offset, CAST(count(*) AS BI
   any_value(medallion) AS medallion, any_value(hack_license) AS hack_license,
   any_value(dropoff_datetime) AS dropoff_datetime, any_value(total_amount) AS total_amount
 FROM ({VALID_SQL}) GROUP BY value"""
+
+# Seconds under way are counted by what each trip adds to the latest drop-off so far.
+DRIVER_SHIFTS_SQL = f"""WITH trips AS (
+  SELECT value, any_value(hack_license) AS hack_license, any_value(pickup_datetime) AS picked, any_value(dropoff_datetime) AS dropped,
+    any_value(total_amount) AS total_amount
+  FROM ({PARSED_SQL}) WHERE hack_license <> '' AND total_amount IS NOT NULL AND pickup_datetime <= dropoff_datetime GROUP BY value),
+o AS (SELECT *, max(dropped) OVER (PARTITION BY hack_license ORDER BY picked, dropped, value
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM trips),
+s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR picked >= before + INTERVAL 4 hours)
+  OVER (PARTITION BY hack_license ORDER BY picked, dropped, value ROWS UNBOUNDED PRECEDING) AS shift FROM o)
+SELECT hack_license, min(picked) AS shift_start, max(dropped) AS shift_end, count(*) AS trips,
+  CAST(sum(greatest(0, epoch(dropped) - epoch(greatest(picked, before)))) AS BIGINT) AS busy_seconds, sum(total_amount) AS revenue
+FROM s GROUP BY hack_license, shift"""

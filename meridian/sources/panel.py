@@ -80,11 +80,18 @@ def explode_days(packed_df: DataFrame, id_cols: list[str], dates: list[dt.date],
     return exploded.select(*[F.col(c) for c in id_cols], _date_at("__pos", dates).alias(date_name), F.col(value_name))
 
 
-def _date_at(position: str, dates: list[dt.date]) -> Column:
+def _date_at(position: str | Column, dates: list[dt.date]) -> Column:
+    position = F.col(position) if isinstance(position, str) else position
     first = dates[0]
     if all((d - first).days == i for i, d in enumerate(dates)):
-        return F.date_add(F.lit(first), F.col(position))
-    return F.element_at(F.array(*[F.lit(d) for d in dates]), F.col(position) + 1)
+        return F.date_add(F.lit(first), position)
+    return F.element_at(F.array(*[F.lit(d) for d in dates]), position + 1)
+
+
+def first_date_reaching(threshold: int, dates: list[dt.date], packed: str = "__days") -> Column:
+    """The first date on which a row's value is at least ``threshold``; NULL values are skipped."""
+    position = F.array_position(F.transform(packed, lambda v: F.coalesce(v >= threshold, F.lit(False))), True)
+    return F.when(position > 0, _date_at(position.cast("int") - 1, dates))
 
 
 def explode_increases(packed_df: DataFrame, id_cols: list[str], dates: list[dt.date], packed: str = "__days") -> DataFrame:

@@ -16,6 +16,7 @@ CASES = [
     ("location_monthly_increase", cases.location_monthly_increase, cases_sql.LOCATION_MONTHLY_INCREASE_SQL),
     ("location_monthly_mean", cases.location_monthly_mean, cases_sql.LOCATION_MONTHLY_MEAN_SQL),
     ("country_monthly_mean", cases.country_monthly_mean, cases_sql.COUNTRY_MONTHLY_MEAN_SQL),
+    ("outbreak_sources", cases.outbreak_sources, cases_sql.OUTBREAK_SOURCES_SQL),
 ]
 
 

@@ -37,6 +37,7 @@ CASES = [
     ("oil_price_filled", retail.oil_price_filled, retail_sql.OIL_PRICE_FILLED_SQL),
     ("table_null_counts", retail.table_null_counts, retail_sql.TABLE_NULL_COUNTS_SQL),
     ("holiday_sales_lift", retail.holiday_sales_lift, retail_sql.HOLIDAY_SALES_LIFT_SQL),
+    ("sales_drivers", retail.sales_drivers, retail_sql.SALES_DRIVERS_SQL),
     ("enriched_sales", retail.enriched_sales, retail_sql.ENRICHED_SALES_SQL),
     ("enriched_sales_filled_oil", retail.enriched_sales_filled_oil, retail_sql.ENRICHED_SALES_FILLED_OIL_SQL),
 ]

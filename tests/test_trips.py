@@ -25,6 +25,7 @@ CASES = [
     ("route_counts_restart", trips.route_counts_restart, trips_sql.ROUTE_WINDOW_COUNTS_SQL),
     ("route_window_counts_from_files", trips.route_window_counts_from_files, trips_sql.ROUTE_WINDOW_COUNTS_SQL),
     ("profitable_taxi_areas", trips.profitable_taxi_areas, trips_sql.PROFITABLE_TAXI_AREAS_SQL),
+    ("driver_shifts", trips.driver_shifts, trips_sql.DRIVER_SHIFTS_SQL),
     ("busiest_routes_approx", trips.busiest_routes_approx, trips_sql.BUSIEST_ROUTES_SQL),
 ]
 
