@@ -28,6 +28,8 @@ SPARSE = 10
 FEW = 4
 # Members of lists up to this length are compared pair by pair, those of longer ones by their rarest runs.
 SHORT = 32
+# Longs in a line's bitmap of runs, a power of two: four rule out nearly all unlike lines of up to about 250 characters.
+MARKS = 4
 # Bounds are eased by this much, so that no pair of exactly the least similarity is lost to rounding.
 ROUNDING = 1e-6
 
@@ -61,17 +63,38 @@ def _runs(line: str) -> str:
     return f"if(length({line}) < {RUN}, array({line}), array_distinct(regexp_extract_all({line}, '(?s)(?=(.{{{RUN}}}))', 1)))"
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose lines have a high enough Jaccard similarity of their runs."""
-    x = texts.select(F.col("node").alias("a"), F.col("line").alias("x"), F.col("size").alias("x_size"))
-    y = texts.select(F.col("node").alias("b"), F.col("line").alias("y"), F.col("size").alias("y_size"))
-    both = pairs.join(x, "a").join(y, "b").where(F.least("x_size", "y_size") >= similarity * F.greatest("x_size", "y_size") - ROUNDING)
+def _marks(texts: DataFrame) -> DataFrame:
+    """For each line (node) the number of its runs as size, and a bitmap of MARKS longs with a bit set for each run's hash."""
+    runs = texts.select("node", F.explode(F.expr(_runs("line"))).alias("run")).select("node", F.xxhash64("run").alias("h"))
+    marks = [F.expr(f"bit_or(if((h >> 6) & {MARKS - 1} = {k}, 1L << int(h & 63), 0L))").alias(f"m{k}") for k in range(MARKS)]
+    return runs.groupBy("node").agg(F.count("*").alias("size"), *marks)
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """False only for pairs that their bitmaps prove too different: a bit that one line lacks is a run that it lacks."""
+    def most(one: str, other: str) -> str:
+        return f"{one}_size - ({' + '.join(f'bit_count({one}_m{k} & ~{other}_m{k})' for k in range(MARKS))})"
+
+    return F.expr(f"{1 + similarity} * least({most('x', 'y')}, {most('y', 'x')}) >= {similarity} * (x_size + y_size) - {ROUNDING:.9f}")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose lines have a high enough Jaccard similarity of their runs.
+
+    Bitmaps rule out most pairs before any text is brought to them.
+    """
+    x = marks.select(F.col("node").alias("a"), *[F.col(c).alias(f"x_{c}") for c in marks.columns[1:]])
+    y = marks.select(F.col("node").alias("b"), *[F.col(c).alias(f"y_{c}") for c in marks.columns[1:]])
+    likely = pairs.join(x, "a").join(y, "b").where(_may_be_similar(similarity)).select("a", "b", "x_size", "y_size")
+    likely = written(likely, "likely")
+    both = likely.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a")
+    both = both.join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
     # The transform gives the overlap a name, so that it is worked out once.
     share = F.expr(f"transform(array(size(array_intersect({_runs('x')}, {_runs('y')}))), n -> n / (x_size + y_size - n))[0]")
     return both.where(share >= similarity).select("a", "b")
 
 
-def _apart(inner: DataFrame, tied: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _apart(inner: DataFrame, tied: DataFrame, texts: DataFrame, marks: DataFrame, similarity: float) -> DataFrame:
     """Pairs of lines with a common list that may be similar though they are in different components.
 
     ``inner`` has the members (key, node) of lists that weren't compared with each other. Short lists
@@ -85,7 +108,7 @@ def _apart(inner: DataFrame, tied: DataFrame, texts: DataFrame, similarity: floa
     x, y = members.where(F.col("members") <= SHORT).alias("x"), members.alias("y")
     short = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.node") < F.col("y.node")))
 
-    long = members.where(F.col("members") > SHORT).join(texts, "node")
+    long = members.where(F.col("members") > SHORT).join(texts, "node").join(marks.select("node", "size"), "node")
     runs = written(long.select("key", "node", "component", "size", F.explode(F.expr(_runs("line"))).alias("run")), "runs")
     common = runs.groupBy("key", "run").agg(F.count("*").alias("lines")).where("lines > 1")
     ordered = runs.join(common, ["key", "run"]).groupBy("key", "node", "component", "size").agg(F.sort_array(F.collect_list(F.struct("lines", "run"))).alias("shared"))
@@ -134,10 +157,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     wanted = members.select("node").distinct()
     texts = lines.select("node", "line").join(wanted, "node").groupBy("node").agg(F.min("line").alias("line"))
-    texts = written(texts.withColumn("size", F.size(F.expr(_runs("line")))), "lines")
-    tied = connected_components(_similar(pairs, texts, similarity))
+    texts = written(texts, "lines")
+    marks = written(_marks(texts), "marks")
+    tied = connected_components(_similar(pairs, texts, marks, similarity))
     inner = members.where("node != low and node != high").select("key", "node")
-    more = _similar(_apart(inner, tied, texts, similarity), texts, similarity)
+    more = _similar(_apart(inner, tied, texts, marks, similarity), texts, marks, similarity)
     tied = connected_components(tied.select("node", "component").unionAll(more))
 
     grouped = signed.select("doc_id", "line_no", "node").join(tied, "node", "left").select("doc_id", "line_no", F.coalesce("component", "node").alias("group"))
