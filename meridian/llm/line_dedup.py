@@ -64,10 +64,13 @@ def _runs(line: str) -> str:
 
 
 def _marks(texts: DataFrame) -> DataFrame:
-    """For each line (node) the number of its runs as size, and a bitmap of MARKS longs with a bit set for each run's hash."""
-    runs = texts.select("node", F.explode(F.expr(_runs("line"))).alias("run")).select("node", F.xxhash64("run").alias("h"))
-    marks = [F.expr(f"bit_or(if((h >> 6) & {MARKS - 1} = {k}, 1L << int(h & 63), 0L))").alias(f"m{k}") for k in range(MARKS)]
-    return runs.groupBy("node").agg(F.count("*").alias("size"), *marks)
+    """For each line (node) the number of its runs as size, and a bitmap of MARKS longs with a bit set for each run's hash.
+
+    A line's runs stay in one row here: laid out as rows, they took twice the memory.
+    """
+    hashed = texts.select("node", F.expr(f"transform({_runs('line')}, r -> xxhash64(r))").alias("hashes"))
+    marks = [F.expr(f"aggregate(hashes, 0L, (m, h) -> if((h >> 6) & {MARKS - 1} = {k}, m | 1L << int(h & 63), m))").alias(f"m{k}") for k in range(MARKS)]
+    return hashed.select("node", F.size("hashes").alias("size"), *marks)
 
 
 def _may_be_similar(similarity: float) -> Column:
