@@ -178,14 +178,18 @@ def holt_winters(values, period: int = 12, horizon: int = 24, grid: int = 11) ->
 # ------------------------------------------------------------------ ARIMA
 
 def _stable(coefs: np.ndarray) -> np.ndarray:
-    """For each row c1 ... cp, whether 1 - c1 z - ... - cp z^p has its roots outside the unit circle."""
-    k, p = coefs.shape
-    if not p:
-        return np.ones(k, bool)
-    companion = np.zeros((k, p, p))
-    companion[:, 0] = coefs
-    companion[:, np.arange(1, p), np.arange(p - 1)] = 1.0
-    return np.abs(np.linalg.eigvals(companion)).max(axis=1) < 1 - 1e-6
+    """For each row c1 ... cp, whether 1 - c1 z - ... - cp z^p has its roots outside the unit circle.
+
+    So it is when all partial autocorrelations that belong to the coefficients lie within (-1, 1).
+    """
+    left = [c / (1 - 1e-6) ** (i + 1) for i, c in enumerate(np.moveaxis(coefs, -1, 0))]
+    good = np.ones(coefs.shape[:-1], bool)
+    while left:
+        last = left.pop()
+        good &= np.abs(last) < 1
+        scale = 1 / np.where(good, 1 - last * last, 1.0)
+        left = [(c + last * other) * scale for c, other in zip(left, left[::-1])]
+    return good
 
 
 def _css_errors(x: np.ndarray, params: np.ndarray, p: int) -> np.ndarray:
@@ -200,42 +204,76 @@ def _css_errors(x: np.ndarray, params: np.ndarray, p: int) -> np.ndarray:
     return errors[:, q:]
 
 
-def fit_css(x: np.ndarray, p: int, q: int, tolerance: float = 1e-3, max_sweeps: int = 2000) -> tuple[np.ndarray, np.ndarray, float]:
-    """ARMA coefficients of least conditional sum of squares, stationary and invertible.
+def _css(x: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Sums of squared one-step errors: of each series (a column of ``x``) for each of its trials.
 
-    From each starting point, every coefficient in turn (and the direction of the last sweep) is
-    searched on a line, near and far; all steps are judged at once. It ends when a whole sweep
-    lowers the sum by less than ``tolerance`` of it. Returns ar, ma and the sum.
+    ``ar`` and ``ma`` have the axes coefficient, series and trial; one that all trials share has a single trial.
     """
-    reach = np.concatenate([np.linspace(-0.1, 0.1, 41), np.geomspace(1e-4, 0.5, 12), -np.geomspace(1e-4, 0.5, 12)])
+    p, total, errors = len(ar), 0.0, [0.0] * len(ma)
+    with np.errstate(over="ignore", invalid="ignore"):  # errors of unstable trials grow without end
+        for t in range(p, len(x)):
+            error = x[t][:, None] - sum(c * x[t - 1 - i][:, None] for i, c in enumerate(ar))
+            for c, earlier in zip(ma, errors):
+                error = error - c * earlier
+            total = total + error * error
+            errors = [error, *errors][: len(ma)]
+    return total + np.zeros((x.shape[1], 1))
 
-    def sums(trials: np.ndarray) -> np.ndarray:
-        good = _stable(trials[:, :p]) & _stable(-trials[:, p:])
-        out = np.full(len(trials), np.inf)
-        out[good] = (_css_errors(x, trials[good], p) ** 2).sum(axis=1)
-        return out
 
-    best, least = np.zeros(p + q), np.inf
-    starts = [np.zeros(p + q)] + [np.r_[np.full(min(p, 1), a), np.zeros(max(p - 1, 0)), np.full(min(q, 1), b), np.zeros(max(q - 1, 0))]
-                                  for a, b in ((-0.5, 0.5), (-0.5, -0.5), (0.5, -0.5))]
-    for params in starts:
-        now = sums(params[None])[0]
-        for _ in range(max_sweeps):
-            before, came_from = now, params
-            for i in range(p + q):
-                trials = params + reach[:, None] * np.eye(p + q)[i]
-                found = sums(trials)
-                if found.min() < now:
-                    now, params = found.min(), trials[found.argmin()]
-            along = params + np.geomspace(0.1, 30, 25)[:, None] * (params - came_from)
-            found = sums(along)
-            if found.min() < now:
-                now, params = found.min(), along[found.argmin()]
-            if before - now <= tolerance * before:
-                break
-        if now < least:
-            best, least = params, now
-    return best[:p], best[p:], float(least)
+def fit_css_all(x: np.ndarray, p: int, q: int, tolerance: float = 1e-3, max_sweeps: int = 2000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of ``x``, a series, the ARMA coefficients of least conditional sum of squares, stationary and invertible.
+
+    From each starting point, every coefficient in turn (and the direction of the last sweep) is
+    searched on a line, near and far; all steps of all series are judged at once. A search ends when a
+    whole sweep lowers the sum by less than ``tolerance`` of it. Returns ar, ma and the sums.
+    """
+    reach = np.concatenate([np.linspace(-0.1, 0.1, 41), np.geomspace(1e-4, 0.5, 12), -np.geomspace(1e-4, 0.5, 12)])
+    starts = np.zeros((4, p + q))
+    for start, (a, b) in zip(starts[1:], ((-0.5, 0.5), (-0.5, -0.5), (0.5, -0.5))):
+        start[:p][:1], start[p:][:1] = a, b
+    params = np.tile(starts, (len(x), 1))
+    series = np.repeat(np.asarray(x, float), len(starts), axis=0).T
+
+    def step(values: np.ndarray, found: np.ndarray, now: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The better of ``now`` and the best trial of each search."""
+        at = found.argmin(axis=1)[:, None]
+        best = np.take_along_axis(found, at, 1)[:, 0]
+        better = best < least
+        return np.where(better, np.take_along_axis(values, at, 1)[:, 0], now), np.where(better, best, least)
+
+    least = _css(series, params.T[:p, :, None], params.T[p:, :, None])[:, 0]
+    going = np.arange(len(params))
+    for _ in range(max_sweeps):
+        own, values, now = series[:, going], params[going], least[going]
+        came_from, before = values.copy(), now
+        for i in range(p + q):
+            trials = values[:, i, None] + reach
+            part = slice(0, p) if i < p else slice(p, p + q)
+            moved = np.repeat(values[:, None, part], len(reach), axis=1)
+            moved[:, :, i - part.start] = trials
+            ar, ma = values.T[:p, :, None], values.T[p:, :, None]
+            varied = np.ascontiguousarray(np.moveaxis(moved, -1, 0))
+            found = _css(own, varied, ma) if i < p else _css(own, ar, varied)
+            found = np.where(_stable(moved if i < p else -moved), found, np.inf)
+            values[:, i], now = step(trials, found, values[:, i], now)
+        ahead = np.geomspace(0.1, 30, 25)[:, None]
+        along = values[:, None] + ahead * (values - came_from)[:, None]
+        by_coefficient = np.ascontiguousarray(np.moveaxis(along, -1, 0))
+        found = np.where(_stable(along[..., :p]) & _stable(-along[..., p:]), _css(own, by_coefficient[:p], by_coefficient[p:]), np.inf)
+        lengths, now = step(np.tile(ahead[:, 0], (len(going), 1)), found, np.zeros(len(going)), now)
+        values += lengths[:, None] * (values - came_from)
+        params[going], least[going] = values, now
+        going = going[before - now > tolerance * before]
+        if not len(going):
+            break
+    first = least.reshape(len(x), -1).argmin(axis=1) + np.arange(len(x)) * len(starts)
+    return params[first, :p], params[first, p:], least[first]
+
+
+def fit_css(x: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """``fit_css_all`` of one series."""
+    ar, ma, css = fit_css_all(np.asarray(x, float)[None], p, q)
+    return ar[0], ma[0], float(css[0])
 
 
 def continue_series(y: np.ndarray, ar: np.ndarray, ma: np.ndarray, d: int, horizon: int) -> np.ndarray:
@@ -255,14 +293,32 @@ def continue_series(y: np.ndarray, ar: np.ndarray, ma: np.ndarray, d: int, horiz
     return forecast
 
 
-def arima(values, p: int = 4, d: int = 2, q: int = 4, horizon: int = 17) -> dict:
-    """ARIMA(p, d, q) without a constant: difference d times, fit by ``fit_css``, continue the series.
+def arima_all(trains: list[np.ndarray], horizons: list[int], p: int, d: int, q: int, together: int = 64) -> list[dict]:
+    """ARIMA(p, d, q) without a constant for many series: difference d times, fit by ``fit_css_all``, continue each.
 
-    The status says when the series is too short for the order.
+    Series of the same length are fitted ``together``. Each result has ar, ma, css and the forecast.
     """
+    lengths: dict[int, list[int]] = {}
+    for i, train in enumerate(trains):
+        lengths.setdefault(len(train), []).append(i)
+    found: list[dict] = [{}] * len(trains)
+    for members in lengths.values():
+        for first in range(0, len(members), together):
+            some = members[first : first + together]
+            for i, ar, ma, css in zip(some, *fit_css_all(np.diff([trains[i] for i in some], n=d), p, q)):
+                forecast = continue_series(trains[i], ar, ma, d, horizons[i])
+                found[i] = {"ar": ar.tolist(), "ma": ma.tolist(), "css": float(css), "forecast": forecast.tolist()}
+    return found
+
+
+def arima(values, p: int = 4, d: int = 2, q: int = 4, horizon: int = 17) -> dict:
+    """``arima_all`` of one series; the status says when it is too short for the order."""
     y = np.asarray(values, dtype=float)
-    x = np.diff(y, n=d)
-    if len(x) < p + q + 4 or np.isnan(x).any():
+    if not fits_order(y, p, d, q):
         return {"status": "too_short", "forecast": [], "ar": [], "ma": []}
-    ar, ma, _ = fit_css(x, p, q)
-    return {"status": "ok", "forecast": continue_series(y, ar, ma, d, horizon).tolist(), "ar": ar.tolist(), "ma": ma.tolist()}
+    return {"status": "ok", **arima_all([y], [horizon], p, d, q)[0]}
+
+
+def fits_order(y: np.ndarray, p: int, d: int, q: int) -> bool:
+    """Whether a series has enough values, and none missing, to tell the coefficients of an order."""
+    return len(y) >= p + d + q + 4 and not np.isnan(np.diff(y, n=d)).any()

@@ -2,14 +2,14 @@
 
 The monthly series table is small next to the daily fact (one row per series and
 month), and it is built entirely in the JVM. Models that have no built-in Spark
-form run per series inside ``groupBy(keys).applyInPandas``: each group is one
-series of a few dozen months, so no group can grow with the data, and the series
-are fitted in parallel across executors.
+form run on whole series of a few dozen months, so that no series can grow with the
+data. Fitting takes far longer than so small a table suggests: the series are dealt to
+all cores by ``_dealt``, as Spark would otherwise put them into a few large tasks.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,14 @@ from meridian.session import work_path
 from meridian.sources.files import write_table
 from meridian.sources.retail import RetailTables
 
+
+def _dealt(monthly: DataFrame) -> DataFrame:
+    """The months with whole series dealt to a number of tasks that adaptive execution leaves as it is."""
+    spark = monthly.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return monthly.repartition(tasks, *SERIES)
+
+
 # ---------------------------------------------------------------- ADF
 
 ADF_SCHEMA = ("store_nbr bigint, family string, stage string, n_obs int, used_lag int, statistic double, "
@@ -102,6 +110,36 @@ def holt_winters_forecast(spark: SparkSession, folder: str, period: int = 12, ho
 
 # ---------------------------------------------------------------- ARIMA
 
+MODEL_SCHEMA = "ar array<double>, ma array<double>, css double, forecast array<double>, rmse double"
+
+
+def _arima_models(order: tuple[int, int, int], fits: Callable[[np.ndarray, np.ndarray], bool]) -> Callable[[Column, Column], Column]:
+    """A function of the columns train and test, arrays of values: the model of each series and its error on the test.
+
+    Series for which ``fits`` is false have no model.
+    """
+
+    @F.pandas_udf(MODEL_SCHEMA)
+    def fitted(train: pd.Series, test: pd.Series) -> pd.DataFrame:
+        trains, tests = [np.asarray(v, float) for v in train], [np.asarray(v, float) for v in test]
+        chosen = [i for i, both in enumerate(zip(trains, tests)) if fits(*both)]
+        rows = [dict.fromkeys(("ar", "ma", "css", "forecast", "rmse"))] * len(trains)
+        for i, model in zip(chosen, models.arima_all([trains[i] for i in chosen], [len(tests[i]) for i in chosen], *order)):
+            error = float(np.sqrt(np.mean((tests[i] - model["forecast"]) ** 2))) if len(tests[i]) else None
+            rows[i] = {**model, "rmse": error}
+        return pd.DataFrame(rows, columns=["ar", "ma", "css", "forecast", "rmse"])
+
+    return fitted
+
+
+def _whole_series(split: DataFrame) -> DataFrame:
+    """One row for each series: its months in order, and the values of those to train and to test on."""
+    rows = F.when(F.col("month_end").isNotNull(), F.struct("month_end", "value", "split"))
+    whole = split.groupBy(*SERIES).agg(F.sort_array(F.collect_list(rows)).alias("months"))
+    values = [F.expr(f"transform(filter(months, m -> m.split = '{part}'), m -> m.value)").alias(part) for part in ("train", "test")]
+    return whole.select("*", *values)
+
+
 ARIMA_SCHEMA = ("store_nbr bigint, family string, month_end date, split string, value double, "
                 "prediction double, rmse double, n_test int, status string")
 
@@ -147,27 +185,13 @@ def arima_forecast_fixed_order(spark: SparkSession, folder: str, order: tuple[in
     One row per series; those with too few months to test or to fit have no model.
     """
     p, d, q = order
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month_end")
-        y = pdf["value"].dropna().to_numpy(float)
-        train, test = y[:n_train], y[n_train:]
-        row = {**{k: pdf[k].iloc[0] for k in SERIES}, "n_train": len(train), "n_test": len(test),
-               "ar": None, "ma": None, "css": None, "forecast": None, "rmse": None}
-        if len(test) and len(train) > p + d:
-            ar, ma, css = models.fit_css(np.diff(train, n=d), p, q)
-            forecast = models.continue_series(train, ar, ma, d, len(test))
-            row |= {"ar": ar.tolist(), "ma": ma.tolist(), "css": css, "forecast": forecast.tolist(),
-                    "rmse": float(np.sqrt(np.mean((test - forecast) ** 2)))}
-        return pd.DataFrame([row])
-
-    months = monthly_series(spark, folder)
-    usable = train_test_frame(months, SERIES, n_train).select(*SERIES, "month_end", "value")
+    fitted = _arima_models((p, d, q), lambda train, test: len(test) > 0 and len(train) > p + d)
+    months = _dealt(monthly_series(spark, folder)).withColumn("mean_sales", F.nanvl("mean_sales", F.lit(None)))
+    usable = train_test_frame(months, SERIES, n_train).select(*SERIES, "month_end", "value", "split")
     # A series without usable months keeps its row.
     every = months.select(*SERIES).distinct().join(usable, SERIES, "left")
-    return every.groupBy(*SERIES).applyInPandas(
-        fit, "store_nbr bigint, family string, n_train bigint, n_test bigint, ar array<double>, ma array<double>, "
-             "css double, forecast array<double>, rmse double")
+    whole = _whole_series(every).withColumn("model", fitted("train", "test"))
+    return whole.select(*SERIES, F.size("train").cast("long").alias("n_train"), F.size("test").cast("long").alias("n_test"), "model.*")
 
 
 # ---------------------------------------------------------------- comparison

@@ -118,3 +118,18 @@ def test_least_sum_of_squares_has_no_better_neighbour():
                 near[i] += step
                 if models._stable(near[None, :4])[0] and models._stable(-near[None, 4:])[0]:
                     assert (models._css_errors(series, near[None], 4) ** 2).sum() >= 0.99 * css
+
+
+def test_series_fitted_together_are_fitted_as_if_alone():
+    rng = np.random.default_rng(8)
+    trains = [rng.normal(100, 10, n) for n in (38, 30, 38, 38, 30)]
+    together = models.arima_all(trains, [5] * 5, 2, 1, 2)
+    for train, model in zip(trains, together):
+        alone = models.arima(train, 2, 1, 2, horizon=5)
+        assert np.allclose(model["ar"] + model["ma"], alone["ar"] + alone["ma"]) and np.allclose(model["forecast"], alone["forecast"])
+
+
+def test_stability_is_told_by_the_roots():
+    coefs = np.random.default_rng(2).uniform(-1.5, 1.5, (500, 4))
+    largest = [np.abs(np.roots(np.r_[1, -c])).max() for c in coefs]
+    assert models._stable(coefs).tolist() == [size < 1 - 1e-6 for size in largest]
