@@ -140,37 +140,15 @@ def _whole_series(split: DataFrame) -> DataFrame:
     return whole.select("*", *values)
 
 
-ARIMA_SCHEMA = ("store_nbr bigint, family string, month_end date, split string, value double, "
-                "prediction double, rmse double, n_test int, status string")
-
-
-def _arima_group(order: tuple[int, int, int], n_train: int):
-    p, d, q = order
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month_end").reset_index(drop=True)
-        key = {k: pdf[k].iloc[0] for k in SERIES}
-        train = pdf[pdf["split"] == "train"]
-        test = pdf[pdf["split"] == "test"]
-        r = models.arima(train["value"].to_numpy(float), p, d, q, horizon=len(test))
-        fc = r["forecast"] if r["forecast"] else [None] * len(test)
-        rmse = None
-        if len(test) and r["forecast"]:
-            rmse = float(np.sqrt(np.mean((test["value"].to_numpy(float) - np.asarray(fc)) ** 2)))
-        base = {"rmse": rmse, "n_test": int(len(test)), "status": r["status"]}
-        out = [{**key, "month_end": m, "split": "train", "value": v, "prediction": None, **base}
-               for m, v in zip(train["month_end"], train["value"])]
-        out += [{**key, "month_end": m, "split": "test", "value": v, "prediction": f, **base}
-                for m, v, f in zip(test["month_end"], test["value"], fc)]
-        if not out:
-            out = [{**key, "month_end": None, "split": None, "value": None, "prediction": None, **base}]
-        return pd.DataFrame(out)
-    return run
-
-
 def arima_frame(monthly: DataFrame, order=(4, 2, 4), n_train: int = 38) -> DataFrame:
-    split = train_test_frame(monthly, SERIES, n_train).select(*SERIES, "month_end", "value", "split")
-    return split.groupBy(*SERIES).applyInPandas(_arima_group(tuple(order), n_train), ARIMA_SCHEMA)
+    p, d, q = order
+    fitted = _arima_models((p, d, q), lambda train, test: models.fits_order(train, p, d, q))
+    whole = _whole_series(train_test_frame(_dealt(monthly), SERIES, n_train)).withColumn("model", fitted("train", "test"))
+    months = whole.select(*SERIES, "model", F.size("train").alias("n_train"), F.size("test").alias("n_test"), F.posexplode("months").alias("at", "month"))
+    prediction = F.when(F.col("at") >= F.col("n_train"), F.get("model.forecast", F.col("at") - F.col("n_train")))
+    status = F.when(F.col("model.ar").isNull(), "too_short").otherwise("ok")
+    return months.select(*SERIES, "month.month_end", "month.split", "month.value", prediction.alias("prediction"), "model.rmse",
+                         "n_test", status.alias("status"))
 
 
 def arima_forecast(spark: SparkSession, folder: str, order=(4, 2, 4), n_train: int = 38) -> DataFrame:
