@@ -58,7 +58,7 @@ def adf_test(spark: SparkSession, folder: str) -> DataFrame:
     A series is stationary at a level when its statistic is at most that level's
     critical value. The differenced stage drops the NULL first year.
     """
-    m = monthly_series(spark, folder).withColumnRenamed("mean_sales", "value")
+    m = _dealt(monthly_series(spark, folder)).withColumnRenamed("mean_sales", "value")
     diffed = series.seasonal_difference(m, SERIES, "month_end", "value", 12, "diff").where(F.col("value").isNotNull())
     return diffed.select(*SERIES, "month_end", "value", "diff").groupBy(*SERIES).applyInPandas(_adf_group, ADF_SCHEMA)
 
@@ -99,7 +99,7 @@ def _hw_group(period: int, horizon: int):
 
 def holt_winters_frame(monthly: DataFrame, period: int = 12, horizon: int = 24) -> DataFrame:
     """Additive Holt-Winters per series on its months after the first (NULL months dropped)."""
-    usable = train_test_frame(monthly, SERIES, n_train=10 ** 9).select(*SERIES, "month_end", "value")
+    usable = train_test_frame(_dealt(monthly), SERIES, n_train=10 ** 9).select(*SERIES, "month_end", "value")
     return usable.groupBy(*SERIES).applyInPandas(_hw_group(period, horizon), HW_SCHEMA)
 
 

@@ -139,6 +139,6 @@ def test_small_tables_of_series_are_fitted_in_many_tasks(spark):
     """Made-up months: adaptive execution would put them all into one task."""
     months = [(store, "A", dt.date(2013 + i // 12, i % 12 + 1, 28), float(100 + (i * store) % 7)) for store in range(40) for i in range(45)]
     monthly = spark.createDataFrame(months, "store_nbr long, family string, month_end date, mean_sales double")
-    for fitted in (forecasts.arima_frame(monthly, (1, 1, 0)),):
+    for fitted in (forecasts.arima_frame(monthly, (1, 1, 0)), forecasts.holt_winters_frame(monthly)):
         tasks = fitted.select("store_nbr", F.spark_partition_id().alias("task")).distinct().toPandas()
         assert tasks["store_nbr"].nunique() == 40 and tasks["task"].nunique() > 10
