@@ -123,3 +123,12 @@ def test_parse_handles_malformed_lines(spark):
     assert [r.ok for r in parsed] == [True, False, False, False, True]
     assert parsed[2].trip_time is None and parsed[2].trip_distance is None
     assert parsed[1].total_amount is None
+
+
+def test_each_line_is_split_once_though_filters_use_its_fields(spark):
+    lines = spark.createDataFrame([(0, 1, GOOD.format("00:10:00"))], "partition int, offset long, line string")
+    from meridian.functions.trips import parse_trips, valid_trip
+    found = trips.with_routes(parse_trips(lines, with_field_count=True).where(valid_trip())).select("route")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("try_cast") == 12
+    assert found.count() == 1
