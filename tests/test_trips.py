@@ -132,3 +132,14 @@ def test_each_line_is_split_once_though_filters_use_its_fields(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1 and plan.count("try_cast") == 12
     assert found.count() == 1
+
+
+def test_restarted_stream_takes_a_segment_a_batch_in_several_files(spark, tmp_path, monkeypatch):
+    """Made-up trips ten minutes apart or less; every batch must have more than one file to read."""
+    feed_of(spark, [GOOD.format(f"00:{i % 60:02d}:00") for i in range(600)]).write.parquet(f"{tmp_path}/trip_feed.parquet")
+    landed, batches, land, overwrite = [], [], trips.land_feed, trips.routes.overwrite_table
+    monkeypatch.setattr(trips, "land_feed", lambda records, path, files, **more: landed.append(files) or land(records, path, files, **more))
+    monkeypatch.setattr(trips.routes, "overwrite_table", lambda path: lambda batch, number: batches.append(number) or overwrite(path)(batch, number))
+    found = trips.route_counts_restart(spark, str(tmp_path), segments=3, stop_after=1)
+    assert sorted(found.collect()) == sorted(trips.route_window_counts(spark, str(tmp_path)).collect())
+    assert batches == [0, 1, 2] and sum(landed) > 3
