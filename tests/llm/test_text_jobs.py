@@ -12,11 +12,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.llm import token_files
+from meridian.llm import line_dedup, token_files
 from meridian.llm.decontamination import contaminated
 from meridian.llm.exact_dedup import exact_duplicates
 from meridian.llm.licenses import licensed
-from meridian.llm.line_dedup import repeated_lines
+from meridian.llm.line_dedup import _band_keys, repeated_lines
 from meridian.llm.line_quality import document_quality, marginals
 from meridian.llm.near_dedup import near_duplicates
 from meridian.llm.packing import Example, Limits, Packer, pack_texts
@@ -336,6 +336,24 @@ def test_repeated_lines_without_blanks(spark, letters, between):
     assert found <= pairs and len(found) >= 0.98 * len(pairs)
 
 
+def test_lines_of_the_same_common_words_do_not_meet(spark):
+    """Made-up lines of thirty common words in any order: hardly any two may have a key in common."""
+    rng = np.random.default_rng(7)
+    lines = [(k, " ".join(WORDS[i] for i in rng.integers(0, 30, 60))) for k in range(1000)]
+    keys = spark.createDataFrame(lines, "node long, line string").select("node", F.explode(_band_keys("line")).alias("key"))
+    assert keys.groupBy("key").count().where("count > 1").count() < 10
+
+
+def test_repeated_lines_in_lists_too_long_for_all_pairs(spark, monkeypatch):
+    """Made-up lines with a common passage, each with one near copy, compared by their rarest runs."""
+    monkeypatch.setattr(line_dedup, "SHORT", 16)
+    passage, rng = sentence(8, 30), np.random.default_rng(8)
+    own = [" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(12)) for _ in range(100)]
+    rows = [(2 * k + copy, f"{passage} {words}{' again' * copy}") for k, words in enumerate(own) for copy in (0, 1)]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["keep_doc_id"]) for r in found) == [(2 * k + 1, 2 * k) for k in range(len(own))]
+
+
 def test_repeated_lines_of_different_length(spark):
     """A made-up line that repeats a phrase has no more distinct runs than one that has it once."""
     rows = [(1, "the same words over " * 3), (2, "the same words over " * 9)]
