@@ -361,6 +361,15 @@ def test_repeated_lines_of_different_length(spark):
     assert [tuple(r) for r in found] == [(2, 0, 1, 0)]
 
 
+def test_repeated_lines_at_exactly_the_least_similarity(spark):
+    """Made-up lines that share 80 of 100 runs, then 80 of 101; a repeated phrase adds no runs to either line."""
+    letters = "".join(chr(0x4E00 + k) for k in range(400))
+    line, other = letters[:84], letters[200:284]
+    rows = [(1, line), (2, letters[:104]), (3, other), (4, letters[200:305]), (5, f"{line}{line}"), (6, f"{line}{line}{line}")]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["keep_doc_id"]) for r in found) == [(2, 1), (5, 1), (6, 1)]
+
+
 def test_pipeline_keeps_clean_documents(spark, medium):
     import corpus_pipeline
 
