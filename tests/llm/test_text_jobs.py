@@ -354,6 +354,26 @@ def test_repeated_lines_in_lists_too_long_for_all_pairs(spark, monkeypatch):
     assert sorted((r["doc_id"], r["keep_doc_id"]) for r in found) == [(2 * k + 1, 2 * k) for k in range(len(own))]
 
 
+def test_lines_that_only_share_a_passage_are_hardly_compared(spark, monkeypatch):
+    """Made-up lines that have four fifths of their words in common: bitmaps must rule out their pairs before texts are compared."""
+    similar, compared = line_dedup._similar, []
+
+    def counted(likely, *rest):
+        compared.append(likely.count())
+        return similar(likely, *rest)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    rng = np.random.default_rng(10)
+
+    def words(n):
+        return " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(n))
+
+    passage = words(60)
+    rows = [(k, f"{passage} {words(14)}") for k in range(120)]
+    assert repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(compared) < len(rows)
+
+
 def test_repeated_lines_of_different_length(spark):
     """A made-up line that repeats a phrase has no more distinct runs than one that has it once."""
     rows = [(1, "the same words over " * 3), (2, "the same words over " * 9)]
