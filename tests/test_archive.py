@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from meridian.sources import broker
 from meridian.sources.landed_log import land_log, log_stream
 from meridian.streaming import routes
 from meridian.streaming.archive import TripArchive
+from meridian.streaming.merged import MergedTable
 from tests.test_trips import GOOD, feed_of
 
 
@@ -81,3 +84,19 @@ def test_an_unfinished_version_does_not_count(spark, tmp_path):
     archive.writer("feed")(feed(spark, ["03:00:00"]), 0)
     archive.table.merge(spark, archive.table.current(spark).withColumn("places", F.array(F.struct(F.lit(0).alias("partition"), F.lit(9).cast("bigint").alias("offset")))), 2)
     assert archived(spark, archive) == {("03:00", 0, 1)}
+
+
+def test_only_the_last_versions_of_the_days_wanted_are_read(spark, tmp_path):
+    table = MergedTable(str(tmp_path / "table"), "key string", lambda rows: rows.distinct())
+    write, first, second = table.writer("keys", lambda batch: batch), date(2013, 1, 7), date(2013, 1, 8)
+    for number, rows in enumerate([[("a", first), ("b", second), ("no day", None)], [("c", second), ("c", second)], [(None, second)]]):
+        write(spark.createDataFrame([(0, number, *row) for row in rows], "partition int, offset long, key string, day date"), number)
+
+    def read(*which):
+        found = table.current(spark, *which)
+        return {tuple(name.split("/")[-3:-1]) for name in found.inputFiles()}, {row["key"] for row in found.collect()}
+
+    old, new = ("version=1", "day=2013-01-07"), ("version=3", "day=2013-01-08")
+    assert read() == ({old, new}, {"a", "b", "c", None})
+    assert read(3) == ({old, ("version=2", "day=2013-01-08")}, {"a", "b", "c"})
+    assert read(None, {"2013-01-08", "2013-01-09"}) == ({new}, {"b", "c", None})
