trip_archive: parse the lines of a batch once

Symptom: every batch was parsed twice, once to learn which days it touches and once to merge it.
Evidence: the table kept the raw records of a batch for its several uses, so that both uses split and cast each line anew; 1,293 CPU seconds a GB on 603,044 records.
Fix: keep the parsed batch instead, without the broker's columns that the archive doesn't use and without the two texts with which the line begins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1365 -> 1099 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 5.59 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5235 -> 3838 s, shuffle 18.31 -> 18.31 GB, spill 0.00 -> 0.00 GB, read 52.02 -> 34.46 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1381 -> 1020 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 5.59 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -25,10 +25,19 @@ def _once(trips: DataFrame) -> DataFrame:
     return trips.groupBy("day", "value").agg(*[F.first(c).alias(c) for c in FIELDS], places)
 
 
-def _deliveries(records: DataFrame) -> DataFrame:
+def _parsed(records: DataFrame) -> DataFrame:
+    """The place and line of every record, and what its trip needs besides. A record without a valid trip has no day."""
     lines = records.withColumn("line", F.coalesce(F.col("value").cast("string"), F.lit("")))
-    trips = parse_trips(lines, keep=("partition", "offset", "value"), with_field_count=True).where(valid_trip())
-    return trips.withColumns({"day": F.to_date("dropoff_datetime"), "places": F.array(F.struct("partition", "offset"))})
+    trips = parse_trips(lines, keep=("partition", "offset", "value"), with_field_count=True)
+    day = F.when(valid_trip(), F.to_date("dropoff_datetime")).alias("day")
+    return trips.select("partition", "offset", "value", "dropoff_datetime", "total_amount", day)
+
+
+def _deliveries(parsed: DataFrame) -> DataFrame:
+    # The line begins with both texts, so they aren't kept beside it.
+    texts = F.split(F.col("value").cast("string"), ",", 3)
+    return parsed.where("day is not null").withColumns({
+        "medallion": F.get(texts, F.lit(0)), "hack_license": F.get(texts, F.lit(1)), "places": F.array(F.struct("partition", "offset"))})
 
 
 class TripArchive:
@@ -46,4 +55,6 @@ class TripArchive:
 
     def writer(self, stream: str) -> Callable[[DataFrame, int], None]:
         """The callback of a stream's batches of broker records; ``stream`` tells several streams apart."""
-        return self.table.writer(stream, _deliveries)
+        write = self.table.writer(stream, _deliveries)
+        # The table uses a batch several times and keeps it for that: parsed, so that no line is parsed again.
+        return lambda records, number: write(_parsed(records), number)

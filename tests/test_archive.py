@@ -79,6 +79,26 @@ def test_repeated_batches_and_records_change_nothing(spark, tmp_path):
     assert list(map(tuple, reached)) == [(0, 5)]
 
 
+def test_lines_are_parsed_before_the_batch_is_kept(spark, tmp_path, monkeypatch, capsys):
+    """Made-up records: one with a further field, one without an owner's licence, one without a value, one that is cut short."""
+    archive, line = TripArchive(str(tmp_path / "archive")), GOOD.format("03:00:00")
+    medallion, licence, rest = line.split(",", 2)
+    merge = archive.table.merge
+
+    def explained(spark, new, version):
+        new.explain()
+        merge(spark, new, version)
+
+    monkeypatch.setattr(archive.table, "merge", explained)
+    records = feed_of(spark, [line + ",more", f"{medallion},,{rest}", line, line[:50]])
+    archive.writer("feed")(records.withColumn("value", F.when(F.col("offset") != 2, F.col("value"))), 0)
+    above = capsys.readouterr().out.partition("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in above and "Generate" not in above
+    found = archive.trips(spark).select("first_offset", "medallion", "hack_license").collect()
+    assert sorted(map(tuple, found)) == [(0, medallion, licence), (1, medallion, "")]
+    assert archive.progress(spark).first()["next_offset"] == 4
+
+
 def test_an_unfinished_version_does_not_count(spark, tmp_path):
     archive = TripArchive(str(tmp_path / "archive"))
     archive.writer("feed")(feed(spark, ["03:00:00"]), 0)
