matmul_blocked: send a tile once to an area of output tiles

Symptom: the job shuffled far more than it read, as every tile was copied to each output tile of its row or column.
Evidence: with a left matrix of 400,644 entries the tiles took 6 MB and their copies 53; the copies grow with the number of output tiles.
Fix: output tiles that lie together form an area of up to 512 x 512 values, smaller where the operands' rows and columns are long; one task works on an area, and a tile is sent to it once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 286 -> 249 s, shuffle 0.58 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 554 -> 437 s, shuffle 3.42 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.38 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 134 -> 67 MB; with hot keys, at 1 GB of input CPU 281 -> 278 s, shuffle 0.58 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 34 MB.

@@ -6,10 +6,11 @@ Two strategies:
   gets all of B and multiplies its slice of A's entries; the products are summed
   per output cell by a built-in aggregate (combined map-side).
 * ``matmul_blocked`` when neither side fits on one worker: both are cut into square
-  tiles, each kept as the places and values of its entries. The tiles that an output tile
-  needs are brought to one task in the order of the inner index, multiplied pair by pair and
-  added up there, so that no partial products are shuffled. A task holds one output tile and
-  one tile of A at a time.
+  tiles, each kept as the places and values of its entries. Output tiles that lie together
+  form an area. The tiles that an area needs are brought to one task in the order of the inner
+  index, multiplied pair by pair and added up there, so that no partial products are shuffled
+  and a tile is sent once to an area, not to each of its output tiles. A task holds the output
+  tiles of one area and A's tiles of one inner index at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 
 OUT_SCHEMA = "i bigint, j bigint, v double"
 
+# An area has this side at most, as a task holds its values (2 MB), and takes about so many entries of both operands.
+AREA_SIDE = 512
+AREA_ENTRIES = 1_000_000
+
 
 def matmul_broadcast(a: DataFrame, b: DataFrame) -> DataFrame:
     """C = A x B by one join on the inner index; nonzero results only.
@@ -46,28 +51,29 @@ def _tiles(m: DataFrame, block: int, row: str, col: str) -> DataFrame:
 
 
 def _output_tiles(block: int):
-    """Add up the products of tiles that come sorted by output tile, inner index and operand (A first)."""
+    """Add up the products of tiles that come sorted by area, inner index and operand (A first)."""
 
     def entries(tile: tuple[int, int], total: np.ndarray) -> pa.RecordBatch:
         r, c = np.nonzero(total)
         return pa.RecordBatch.from_arrays([pa.array(tile[0] * block + r), pa.array(tile[1] * block + c), pa.array(total[r, c])], ["i", "j", "v"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, total, left, left_k = None, None, None, None
+        area, totals, left, left_k = None, {}, {}, None
         for batch in batches:
             places, values = batch.column("place"), batch.column("v")
-            for n, (i, j, k, second) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("I", "J", "K", "second")))):
+            for n, (i, j, k, second, line) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("I", "J", "K", "second", "line")))):
                 tile = np.bincount(places[n].values.to_numpy(), values[n].values.to_numpy(), block * block).reshape(block, block)
-                if (i, j) != current:
-                    if total is not None:
-                        yield entries(current, total)
-                    current, total, left_k = (i, j), None, None
+                if (i, j) != area:
+                    yield from map(entries, totals.keys(), totals.values())
+                    area, totals, left_k = (i, j), {}, None
+                if k != left_k:
+                    left, left_k = {}, k
                 if not second:
-                    left, left_k = tile, k
-                elif k == left_k:
-                    total = left @ tile if total is None else total + left @ tile
-        if total is not None:
-            yield entries(current, total)
+                    left[line] = tile
+                else:
+                    for row, other in left.items():
+                        totals[row, line] = totals.get((row, line), 0) + other @ tile
+        yield from map(entries, totals.keys(), totals.values())
 
     return run
 
@@ -77,24 +83,34 @@ def matmul_blocked(a: DataFrame, b: DataFrame, block: int = 100) -> DataFrame:
 
     Any block size works: edge tiles are simply partly empty. The number of tile
     rows of A and tile columns of B come from one small aggregate each. Each tile is sent
-    once to every output tile of its row (A) or column (B): the larger the tiles, the less is sent.
+    once to every area of its row (A) or column (B): the larger the areas, the less is sent.
     """
-    n_i = _tile_count(a, "i", block)
-    n_j = _tile_count(b, "j", block)
+    n_i, entries_a = _extent(a, "i", block)
+    n_j, entries_b = _extent(b, "j", block)
+    side = _area_side(block, entries_a / n_i + entries_b / n_j)
+
+    def area(line: str):
+        return F.floor(F.col(line) / side).cast("bigint")
 
-    def for_all(n: int):
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(n - 1, 0)).cast("bigint")))
+    def all_areas(n: int):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit((n - 1) // side).cast("bigint")))
 
-    columns = ["I", "J", "K", "second", "place", "v"]
-    left = _tiles(a, block, "I", "K").withColumns({"J": for_all(n_j), "second": F.lit(False)})
-    right = _tiles(b, block, "K", "J").withColumns({"I": for_all(n_i), "second": F.lit(True)})
+    columns = ["I", "J", "K", "second", "line", "place", "v"]
+    left = _tiles(a, block, "line", "K").withColumns({"I": area("line"), "J": all_areas(n_j), "second": F.lit(False)})
+    right = _tiles(b, block, "K", "line").withColumns({"I": all_areas(n_i), "J": area("line"), "second": F.lit(True)})
     met = left.select(columns).unionAll(right.select(columns)).repartition("I", "J").sortWithinPartitions("I", "J", "K", "second")
     return met.mapInArrow(_output_tiles(block), OUT_SCHEMA)
 
 
-def _tile_count(m: DataFrame, col: str, block: int) -> int:
-    top = m.agg(F.max(col)).first()[0]
-    return 0 if top is None else int(top) // block + 1
+def _area_side(block: int, entries: float) -> int:
+    """Tiles along an area's side, if a tile row of A and a tile column of B have so many ``entries`` together."""
+    return max(1, min(AREA_SIDE // block, int(AREA_ENTRIES // max(entries, 1))))
+
+
+def _extent(m: DataFrame, col: str, block: int) -> tuple[int, int]:
+    """The number of tiles along ``col``, one at least, and of entries."""
+    top, entries = m.agg(F.max(col), F.count("*")).first()
+    return 1 if top is None else max(int(top) // block + 1, 1), entries
 
 
 def random_matrix(spark: SparkSession, rows: int, cols: int, density: float, seed: int,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meridian.operators import matrix
@@ -45,6 +46,37 @@ def test_blocked_equals_numpy_for_ragged_tiles(spark, block):
     assert np.array_equal(_dense(got_b, (13, 11)), a @ b)
 
 
+def _odd_operands(spark):
+    """Two matrices with repeated places, whose values add up, with stored zeros and with products that cancel out."""
+    rng = np.random.default_rng(5)
+    entries = [[(int(rng.integers(n)), int(rng.integers(m)), float(rng.integers(-3, 4))) for _ in range(400)] for n, m in ((40, 8), (8, 37))]
+    dense = [np.zeros(shape) for shape in ((40, 8), (8, 37))]
+    for rows, total in zip(entries, dense):
+        for i, j, v in rows:
+            total[i, j] += v
+    return [spark.createDataFrame(rows, "i long, j long, v double") for rows in entries], dense[0] @ dense[1]
+
+
+@pytest.mark.parametrize("limits", [{"AREA_SIDE": 12}, {"AREA_SIDE": 20, "AREA_ENTRIES": 200}, {"AREA_ENTRIES": 1}, {}])
+def test_the_product_is_the_same_for_areas_of_any_size(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(matrix, name, value)
+    (a, b), product = _odd_operands(spark)
+    got = matrix.matmul_blocked(a, b, 4).collect()
+    assert np.array_equal(_dense(got, (40, 37)), product)
+    assert len(got) == np.count_nonzero(product)
+    assert matrix.matmul_blocked(a.where("false"), b, 4).count() == matrix.matmul_blocked(a, b.where("false"), 4).count() == 0
+
+
+def test_a_tile_is_sent_once_to_an_area(spark, monkeypatch):
+    def received(block):
+        return lambda batches: (pa.RecordBatch.from_pydict({"i": [len(b)], "j": [0], "v": [0.0]}) for b in batches)
+
+    monkeypatch.setattr(matrix, "_output_tiles", received)
+    (a, b), _ = _odd_operands(spark)
+    assert sum(row["i"] for row in matrix.matmul_blocked(a, b, 4).collect()) == 10 * 2 + 2 * 10
+
+
 def test_generated_matrix_is_partition_independent(spark):
     one = matrix.random_matrix(spark, 20, 30, 0.5, 7).repartition(1).collect()
     many = matrix.random_matrix(spark, 20, 30, 0.5, 7).repartition(5).collect()
