matmul_blocked: keep areas large for long inner dimensions too

Symptom: where rows and columns hold very many entries, areas shrank to single output tiles, so that tiles were copied to each of them again.
Evidence: an area was limited to about a million entries of both operands, even if there were far more areas than partitions to work on them.
Fix: that limit holds only if there would be fewer than four areas for each shuffle partition. The notes give the figures of the job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 286 -> 249 s, shuffle 0.58 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 554 -> 437 s, shuffle 3.42 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.38 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 134 -> 67 MB; with hot keys, at 1 GB of input CPU 281 -> 278 s, shuffle 0.58 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 34 MB.

@@ -16,6 +16,7 @@ Two strategies:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 OUT_SCHEMA = "i bigint, j bigint, v double"
 
-# An area has this side at most, as a task holds its values (2 MB), and takes about so many entries of both operands.
+# An area has this side at most, as a task holds its values (2 MB). With about so many entries of both operands or fewer, it is a small piece of work.
 AREA_SIDE = 512
 AREA_ENTRIES = 1_000_000
 
@@ -87,7 +88,8 @@ def matmul_blocked(a: DataFrame, b: DataFrame, block: int = 100) -> DataFrame:
     """
     n_i, entries_a = _extent(a, "i", block)
     n_j, entries_b = _extent(b, "j", block)
-    side = _area_side(block, entries_a / n_i + entries_b / n_j)
+    partitions = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = _area_side(block, entries_a / n_i + entries_b / n_j, n_i * n_j // partitions)
 
     def area(line: str):
         return F.floor(F.col(line) / side).cast("bigint")
@@ -102,9 +104,13 @@ def matmul_blocked(a: DataFrame, b: DataFrame, block: int = 100) -> DataFrame:
     return met.mapInArrow(_output_tiles(block), OUT_SCHEMA)
 
 
-def _area_side(block: int, entries: float) -> int:
-    """Tiles along an area's side, if a tile row of A and a tile column of B have so many ``entries`` together."""
-    return max(1, min(AREA_SIDE // block, int(AREA_ENTRIES // max(entries, 1))))
+def _area_side(block: int, entries: float, tiles: int) -> int:
+    """Tiles along an area's side: as many as a task can hold, if no task gets more work by that than it should.
+
+    That is so if an area is small, with ``entries`` in a tile row of A and a tile column of B together,
+    or if each partition, which has so many output ``tiles``, still gets four areas.
+    """
+    return max(1, min(AREA_SIDE // block, max(int(AREA_ENTRIES // max(entries, 1)), isqrt(tiles // 4))))
 
 
 def _extent(m: DataFrame, col: str, block: int) -> tuple[int, int]:

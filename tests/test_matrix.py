@@ -68,13 +68,21 @@ def test_the_product_is_the_same_for_areas_of_any_size(spark, monkeypatch, limit
     assert matrix.matmul_blocked(a.where("false"), b, 4).count() == matrix.matmul_blocked(a, b.where("false"), 4).count() == 0
 
 
-def test_a_tile_is_sent_once_to_an_area(spark, monkeypatch):
+@pytest.mark.parametrize("entries, partitions, copies", [(10**6, 8, 1), (1, 1, 2), (1, 100, 10)])
+def test_a_tile_is_sent_once_to_an_area(spark, monkeypatch, entries, partitions, copies):
+    """All output tiles are one area if they need few entries, else several areas for each partition."""
     def received(block):
         return lambda batches: (pa.RecordBatch.from_pydict({"i": [len(b)], "j": [0], "v": [0.0]}) for b in batches)
 
     monkeypatch.setattr(matrix, "_output_tiles", received)
-    (a, b), _ = _odd_operands(spark)
-    assert sum(row["i"] for row in matrix.matmul_blocked(a, b, 4).collect()) == 10 * 2 + 2 * 10
+    monkeypatch.setattr(matrix, "AREA_ENTRIES", entries)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        (a, b), _ = _odd_operands(spark)
+        assert sum(row["i"] for row in matrix.matmul_blocked(a, b, 4).collect()) == (10 * 2 + 2 * 10) * copies
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_generated_matrix_is_partition_independent(spark):
